@@ -46,6 +46,23 @@ def build_session(app_name: str = "storepulse", master: str | None = None,
     return spark
 
 
+def ship_library() -> None:
+    """Send this package's code with the Python functions Spark runs in its workers.
+
+    Grouped model fits run in Python worker processes on the executors.  The
+    package is registered with PySpark's cloudpickle so that functions defined
+    in it travel by value, and executors need no installed copy.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    if not getattr(package, "_shipped", False):
+        cloudpickle.register_pickle_by_value(package)
+        package._shipped = True
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and stream state.
 
