@@ -274,7 +274,7 @@ def shop_name_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- oracles
 
-CLEAN_READINGS_SQL = """
+_CLEAN_READINGS_SQL = """
 with cleaned as (
   select distinct replace(camera_name, ' ', '') as camera_name, store_name, store_tags,
          counter_type, reading_ts, people_in, received_ts
@@ -286,7 +286,7 @@ where c.camera_name not in (select camera_name from shop_counters where excluded
 """
 
 DAILY_TRAFFIC_HISTORY_SQL = f"""
-with r as ({CLEAN_READINGS_SQL}),
+with r as ({_CLEAN_READINGS_SQL}),
 d as (
   select shop_code, cast(reading_ts as date) as date, coalesce(sum(people_in), 0)::bigint as traffic
   from r
@@ -327,7 +327,7 @@ group by 1, 2
 """
 
 ENTRANCE_SHARE_SQL = f"""
-with r as ({CLEAN_READINGS_SQL}),
+with r as ({_CLEAN_READINGS_SQL}),
 w as (
   select r.shop_code, isoyear(r.reading_ts)::int as iso_year, weekofyear(r.reading_ts)::int as iso_week,
          coalesce(c.entrance_name, 'unknown') as entrance_name,
@@ -363,7 +363,7 @@ from s left join k on k.key = upper(trim(s.spelling))
 """
 
 MALL_DASHBOARD_SQL = f"""
-with r as ({CLEAN_READINGS_SQL}),
+with r as ({_CLEAN_READINGS_SQL}),
 a as (
   select shop_code, camera_name, cast(reading_ts as date) as date, hour(reading_ts) as hour,
          sum(people_in) as people, count(*) as n
