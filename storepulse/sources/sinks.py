@@ -7,6 +7,11 @@
 * :func:`materialize`       write an intermediate table once and read it back,
   so later stages reuse it and lineage is cut at a shared, durable folder
 * :func:`export_partitioned` one folder per group value (file exports)
+
+Partitioned writes ask for a REBALANCE of the rows by the partition columns
+rather than a plain repartition: rows of one partition value still go to few
+tasks (few files per folder), but AQE splits a value whose rows are too many
+for one task, so one large day or one hot shop never becomes a single task.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition(*partition_by).write.mode("overwrite").format(fmt)
+        (df.hint("rebalance", *partition_by).write.mode("overwrite").format(fmt)
            .partitionBy(*partition_by).save(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -61,7 +66,7 @@ def export_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "cs
     for k in keys:
         out = out.withColumn(f"{k}_part", safe_name(F.col(k)))
     parts = [f"{k}_part" for k in keys]
-    writer = out.repartition(*parts).write.mode("overwrite").partitionBy(*parts)
+    writer = out.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts)
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
