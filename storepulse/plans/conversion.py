@@ -97,6 +97,50 @@ def store_development(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_development_from(conversion_rates(*_inputs(spark, tables_dir)))
 
 
+def hourly_transactions(receipts: DataFrame) -> DataFrame:
+    """(shop_id, date, hour, transactions): distinct receipts per shop, day and hour of sale."""
+    return (receipts.select("receipt_id", "shop_id", F.to_date("sold_ts").alias("date"),
+                            F.hour("sold_ts").alias("hour"))
+            .groupBy("shop_id", "date", "hour").agg(F.count_distinct("receipt_id").alias("transactions")))
+
+
+def hourly_visitors(footfall: DataFrame, counters: DataFrame, shops: DataFrame) -> DataFrame:
+    """(shop_id, date, hour, people_in) from counters that count toward conversion."""
+    r = opening_hours(clean_readings(footfall, counters))
+    used = counters.filter(F.col("counters_used") == "yes").select("camera_name")
+    r = r.join(used, "camera_name", "left_semi")
+    per_hour = (r.groupBy("shop_code", F.to_date("reading_ts").alias("date"), F.hour("reading_ts").alias("hour"))
+                .agg(sum0("people_in").cast("long").alias("people_in")))
+    return per_hour.join(shops.select("shop_code", "shop_id"), "shop_code").drop("shop_code")
+
+
+def conversion_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions against visitors per shop and hour of day.
+
+    Only days on which a shop has both receipts and counter readings count, so
+    a day missing from one feed does not skew the hour profile; within those
+    days an hour with visitors but no sales counts 0 transactions, and the
+    reverse 0 visitors (rate null).  Both sides are reduced to (shop, day,
+    hour) before they meet.
+    """
+    receipts = read_table(spark, tables_dir, "receipts")
+    footfall, counters, shops = (read_table(spark, tables_dir, n)
+                                 for n in ("footfall", "shop_counters", "shops"))
+    tx = hourly_transactions(receipts)
+    vis = hourly_visitors(footfall, counters, shops)
+    days = (tx.select("shop_id", "date").distinct()
+            .join(vis.select("shop_id", "date").distinct(), ["shop_id", "date"]))
+    t = (tx.join(days, ["shop_id", "date"], "left_semi").groupBy("shop_id", "hour")
+         .agg(F.sum("transactions").alias("transactions")))
+    v = (vis.join(days, ["shop_id", "date"], "left_semi").groupBy("shop_id", "hour")
+         .agg(F.sum("people_in").alias("people_in")))
+    both = (t.join(v, ["shop_id", "hour"], "full_outer")
+            .select("shop_id", F.col("hour").cast("int"),
+                    F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
+                    F.coalesce("people_in", F.lit(0)).cast("long").alias("people_in")))
+    return both.withColumn("conversion_rate", half_even(ratio("transactions", "people_in"), 4))
+
+
 def weekly_store_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         year: int = 2024, week: int = 16) -> DataFrame:
     """The weekly chain report: activity list, regional usage, store development.
@@ -160,3 +204,33 @@ select shop_id, current_week, earlier_weeks, earlier_months, current_month,
        round_even((current_week - earlier_weeks) / nullif(earlier_weeks, 0), 4) as development
 from cw join ew using (shop_id) join em using (shop_id) join cm using (shop_id)
 """
+
+CONVERSION_BY_HOUR_SQL = """
+with t as (
+  select shop_id, cast(sold_ts as date) as date, hour(sold_ts) as hour,
+         count(distinct receipt_id) as transactions
+  from receipts group by 1, 2, 3
+), r as (
+  select distinct replace(camera_name, ' ', '') as camera_name, store_name, store_tags,
+         counter_type, reading_ts, people_in, received_ts
+  from footfall
+), v as (
+  select s.shop_id, cast(r.reading_ts as date) as date, hour(r.reading_ts) as hour,
+         coalesce(sum(r.people_in), 0) as people_in
+  from r
+  join shop_counters c on c.camera_name = r.camera_name and c.counters_used = 'yes' and not c.excluded
+  join shops s on s.shop_code = split_part(r.camera_name, '_', 1)
+  where hour(r.reading_ts) between 7 and 23
+  group by 1, 2, 3
+), days as (
+  select distinct shop_id, date from t intersect select distinct shop_id, date from v
+), th as (
+  select shop_id, hour, sum(transactions) as transactions from t join days using (shop_id, date) group by 1, 2
+), vh as (
+  select shop_id, hour, sum(people_in) as people_in from v join days using (shop_id, date) group by 1, 2
+)
+select coalesce(th.shop_id, vh.shop_id) as shop_id, coalesce(th.hour, vh.hour)::int as hour,
+       coalesce(transactions, 0)::bigint as transactions, coalesce(people_in, 0)::bigint as people_in,
+       round_even(coalesce(transactions, 0) / nullif(coalesce(people_in, 0), 0), 4) as conversion_rate
+from th full join vh on th.shop_id = vh.shop_id and th.hour = vh.hour
+"""

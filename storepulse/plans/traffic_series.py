@@ -69,6 +69,38 @@ def seasonal_decomposition(spark: SparkSession, tables_dir: str, period: int = 7
         KEY, "date", "x", "trend", "seasonal", "residual")
 
 
+ANOMALY_THRESHOLD = 3.5  # robust z-score beyond which a day is listed
+MAD_TO_SIGMA = 1.4826    # median absolute deviation to standard deviation under normal errors
+
+
+def footfall_anomalies(spark: SparkSession, tables_dir: str, threshold: float = ANOMALY_THRESHOLD,
+                       period: int = 7) -> DataFrame:
+    """Days whose traffic lies far outside the shop's weekly pattern.
+
+    The additive decomposition of ln(traffic + 0.001) (see
+    :func:`seasonal_decomposition`) leaves a residual per day.  Its robust
+    score is (residual - median) / (1.4826 MAD), the median and the median
+    absolute deviation taken per shop, so a few outlying days do not widen
+    the band they are measured against.  Days scoring beyond ``threshold``
+    either way are listed with the traffic the pattern expected; a closed
+    shop or a dead counter shows as 'low', an event as 'high'.  Medians are
+    exact; a shop's series is one value per day.
+    """
+    s = shop_series(spark, tables_dir).withColumn("x", F.ln(F.col("traffic") + 0.001))
+    dec = S.decompose_additive(s, KEY, "date", "x", period).filter(F.col("residual").isNotNull())
+    med = dec.groupBy(KEY).agg(F.median("residual").alias("_med"))
+    dev = dec.join(med, KEY).withColumn("_dev", F.abs(F.col("residual") - F.col("_med")))
+    mad = dev.groupBy(KEY).agg(F.median("_dev").alias("_mad"))
+    scored = dev.join(mad, KEY).withColumn(
+        "score", F.try_divide(F.col("residual") - F.col("_med"),
+                              F.when(F.col("_mad") > 0, F.col("_mad") * MAD_TO_SIGMA)))
+    return (scored.filter(F.abs("score") > threshold)
+            .select(KEY, "date", "traffic",
+                    (F.exp(F.col("trend") + F.col("seasonal")) - 0.001).alias("expected"),
+                    "residual", "score",
+                    F.when(F.col("score") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction")))
+
+
 def rolling_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """7-day rolling mean and sample std of traffic; 12-day ones of its log."""
     s = shop_series(spark, tables_dir).withColumn("_lx", F.ln(F.col("traffic") + 0.001))
@@ -342,3 +374,26 @@ se as (select shop_code, phase, m - avg(m) over (partition by shop_code) as seas
 select tr.shop_code, tr.date, tr.x, tr.trend, se.seasonal, tr.x - tr.trend - se.seasonal as residual
 from tr join se on se.shop_code = tr.shop_code and se.phase = tr.t % 7
 """
+
+FOOTFALL_ANOMALIES_SQL = _SERIES_SQL + """
+, x as (select shop_code, date, traffic, ln(traffic + 0.001) as x,
+               row_number() over (partition by shop_code order by date) - 1 as t,
+               count(*) over (partition by shop_code order by date rows between 3 preceding and 3 following) as nw,
+               avg(ln(traffic + 0.001)) over (partition by shop_code order by date
+                                              rows between 3 preceding and 3 following) as mw
+        from s),
+tr as (select *, case when nw = 7 then mw end as trend from x),
+ph as (select shop_code, t % 7 as phase, avg(x - trend) as m from tr group by 1, 2),
+se as (select shop_code, phase, m - avg(m) over (partition by shop_code) as seasonal from ph),
+dec as (select tr.shop_code, tr.date, tr.traffic, tr.trend, se.seasonal, tr.x - tr.trend - se.seasonal as residual
+        from tr join se on se.shop_code = tr.shop_code and se.phase = tr.t % 7
+        where tr.x - tr.trend - se.seasonal is not null),
+med as (select shop_code, median(residual) as med from dec group by 1),
+dev as (select dec.*, med.med, abs(residual - med.med) as dv from dec join med using (shop_code)),
+mad as (select shop_code, median(dv) as mad from dev group by 1),
+sc as (select dev.*, (residual - med) / case when mad > 0 then mad * 1.4826 end as score
+       from dev join mad using (shop_code))
+select shop_code, date, traffic, exp(trend + seasonal) - 0.001 as expected, residual, score,
+       case when score > 0 then 'high' else 'low' end as direction
+from sc where abs(score) > 3.5
+"""

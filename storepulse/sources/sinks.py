@@ -7,6 +7,8 @@
 * :func:`materialize`       write an intermediate table once and read it back,
   so later stages reuse it and lineage is cut at a shared, durable folder
 * :func:`export_partitioned` one folder per group value (file exports)
+* :class:`Scratch`           intermediate tables of one job run, written once,
+  read by every later stage, and removed when the run has written its output
 
 Partitioned writes ask for a REBALANCE of the rows by the partition columns
 rather than a plain repartition: rows of one partition value still go to few
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.session import fresh_work_path
+
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None) -> None:
@@ -71,3 +75,39 @@ def export_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "cs
         writer.option("header", True).csv(path)
     else:
         writer.format(fmt).save(path)
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the Hadoop file system of its scheme (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+class Scratch:
+    """Intermediate tables of one job run in the shared work folder.
+
+    A DataFrame that several later stages read (encoded baskets, itemsets) is
+    otherwise recomputed by each of them from the raw input: scan, explode,
+    deduplicate and aggregate again.  :meth:`keep` writes it once as Parquet
+    and returns a DataFrame reading it, which also cuts the lineage, so a lost
+    executor costs a re-read instead of a recomputation.  Every folder has a
+    fresh unique name, and on leaving the ``with`` block the folders this
+    object made are removed; the job must have written its output by then.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.job, self.paths = spark, job, []
+
+    def keep(self, df: DataFrame, label: str) -> DataFrame:
+        path = fresh_work_path(self.spark, "scratch", f"{self.job}-{label}")
+        self.paths.append(path)
+        return materialize(df, path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        for path in self.paths:
+            remove_path(self.spark, path)
+        self.paths = []
