@@ -20,8 +20,8 @@ def col_(c) -> Column:
 
 
 def no_spaces(c) -> Column:
-    """Remove every space character (counter ids carry stray spaces)."""
-    return F.regexp_replace(col_(c), " ", "")
+    """Remove every space character (counter ids carry stray spaces); a literal replace, no regex."""
+    return F.replace(col_(c), F.lit(" "), F.lit(""))
 
 
 def first_token(c, sep: str = "_") -> Column:

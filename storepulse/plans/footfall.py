@@ -21,6 +21,7 @@ from storepulse.functions import calendar as cal
 from storepulse.functions.clean import (
     first_token, half_even, no_spaces, norm_name, ratio, sum0, token, trunc_long,
 )
+from storepulse.operators.dedupe import drop_repeats
 from storepulse.session import work_path
 from storepulse.sources import sinks
 from storepulse.sources.tables import read_table
@@ -32,9 +33,7 @@ OPEN_FROM, OPEN_TO = 7, 23  # counted opening hours, inclusive
 
 def normalize_readings(footfall: DataFrame) -> DataFrame:
     """Counter id without spaces, shop code, exact repeats once."""
-    return (footfall
-            .withColumn("camera_name", no_spaces("camera_name"))
-            .dropDuplicates()
+    return (drop_repeats(footfall.withColumn("camera_name", no_spaces("camera_name")))
             .withColumn("shop_code", first_token("camera_name")))
 
 
@@ -46,8 +45,7 @@ def drop_excluded(readings: DataFrame, counters: DataFrame) -> DataFrame:
 def clean_readings(footfall: DataFrame, counters: DataFrame) -> DataFrame:
     """Readings with spaces removed, excluded counters dropped, repeats once."""
     cleaned = footfall.withColumn("camera_name", no_spaces("camera_name"))
-    return (drop_excluded(cleaned, counters)
-            .dropDuplicates()
+    return (drop_repeats(drop_excluded(cleaned, counters))
             .withColumn("shop_code", first_token("camera_name")))
 
 

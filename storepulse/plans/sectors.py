@@ -105,7 +105,7 @@ def forecast_sectors(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
                              "date": [start + dt.timedelta(days=i + 1) for i in range(days)],
                              "value": values})
 
-    fc = long.groupBy("sector", "measure").applyInPandas(fit, schema)
+    fc = M.spread_groups(long, ["sector", "measure"]).groupBy("sector", "measure").applyInPandas(fit, schema)
     return (fc.groupBy("sector", "date").pivot("measure", ["sales", "basket"]).agg(F.first("value"))
             .select("sector", "date", "sales", F.col("basket").alias("baskets")))
 

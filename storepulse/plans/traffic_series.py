@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from storepulse.operators import models as M
 from storepulse.operators import series as S
+from storepulse.operators.models import spread_groups
 from storepulse.plans.footfall import daily_traffic
 from storepulse.session import ship_library, work_path
 from storepulse.sources import sinks
@@ -51,8 +52,8 @@ def _per_shop(series: DataFrame, fn, schema: StructType) -> DataFrame:
         rows = fn(pdf[KEY].iloc[0], pdf["date"].to_numpy(), pdf["value"].to_numpy(dtype=float))
         return pd.DataFrame(rows, columns=cols)
 
-    return (series.select(KEY, "date", F.col("traffic").cast("double").alias("value"))
-            .groupBy(KEY).applyInPandas(run, schema))
+    rows = series.select(KEY, "date", F.col("traffic").cast("double").alias("value"))
+    return spread_groups(rows, [KEY]).groupBy(KEY).applyInPandas(run, schema)
 
 
 # ------------------------------------------------------------ statistics
@@ -207,7 +208,7 @@ def _per_shop_order(series: DataFrame, orders, fn, schema: StructType) -> DataFr
 
     rows = series.select(KEY, "date", F.col("traffic").cast("double").alias("value"),
                          _orders_column(orders).alias("o")).select(KEY, "date", "value", "o.*")
-    return rows.groupBy(KEY, "p", "d", "q").applyInPandas(run, schema)
+    return spread_groups(rows, [KEY, "p", "d", "q"]).groupBy(KEY, "p", "d", "q").applyInPandas(run, schema)
 
 
 GRID_SCHEMA = _schema((KEY, StringType()), ("p", IntegerType()), ("d", IntegerType()),

@@ -5,9 +5,9 @@ stands only on the first row of its block, so labels are carried down in row
 order within each file (see :func:`storepulse.operators.ordered.forward_fill`),
 and the shop code comes from the file name.
 
-The campaign calendar is fixed in size (one year of weeks), so it is
-broadcast; its repeated rows are removed before the join so they cannot
-multiply facts.
+The campaign calendar is small (one year of weeks); it is broadcast after a
+bounded row count confirms that, and joined by shuffle otherwise.  Its
+repeated rows are removed before the join so they cannot multiply facts.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.clean import half_even, nz, ratio
+from storepulse.operators.joins import broadcast_if_small, substring_match
 from storepulse.operators.ordered import forward_fill
 from storepulse.session import work_path
 from storepulse.sources import sinks
@@ -58,8 +59,8 @@ def with_promotion_flag(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     by_name = (calendar.filter(F.col("best_nr").isNull())
                .select(F.col("product_name").alias("product"), "year", "week").distinct()
                .withColumn("_name_hit", F.lit(True)))
-    flagged = (rows.join(F.broadcast(by_nr), ["best_nr", "year", "week"], "left")
-               .join(F.broadcast(by_name), ["product", "year", "week"], "left"))
+    flagged = (rows.join(broadcast_if_small(by_nr), ["best_nr", "year", "week"], "left")
+               .join(broadcast_if_small(by_name), ["product", "year", "week"], "left"))
     return (flagged.withColumn("in_promotion", F.coalesce("_nr_hit", "_name_hit", F.lit(False)))
             .drop("_nr_hit", "_name_hit"))
 
@@ -164,9 +165,7 @@ def campaign_name_match(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select(F.col("product_name").alias("campaign_name")).distinct())
     products = (read_table(spark, tables_dir, "weekly_product_sales")
                 .filter(F.col("product").isNotNull()).select("product").distinct())
-    # The calendar is fixed in size; the containment test runs against its broadcast names.
-    return products.join(F.broadcast(names), F.col("product").contains(F.col("campaign_name"))).select(
-        "campaign_name", "product")
+    return substring_match(products, "product", names, "campaign_name").select("campaign_name", "product")
 
 
 # ---------------------------------------------------------------- oracles

@@ -28,8 +28,13 @@ FEED_COLUMNS = ["camera_name", "store_name", "store_tags", "counter_type", "read
                 "received_ts"]
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
-    """The landing folder as a stream, oldest file first."""
+def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landing folder as a stream, oldest file first.
+
+    ``files_per_batch`` caps the files of one micro-batch (all new files when
+    None).  The watermark advances between micro-batches, so a small cap makes
+    lateness be judged per landed file; a large one trades that for throughput.
+    """
     reader = spark.readStream.schema(SCHEMAS["footfall"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
