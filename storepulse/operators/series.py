@@ -12,17 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions import calendar as cal
-
 
 def fill_daily_gaps(df: DataFrame, key: str, date: str, values: list[str], fill=0) -> DataFrame:
-    """Every date from each series' first to last date; missing dates get ``fill``."""
-    span = df.groupBy(key).agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
-    days = span.select(key, cal.date_range_rows("_lo", "_hi").alias(date))
-    out = days.join(df, [key, date], "left")
-    for v in values:
-        out = out.withColumn(v, F.coalesce(F.col(v), F.lit(fill).cast(df.schema[v].dataType)))
-    return out.select(key, date, *values)
+    """Every date from each series' first to last date; missing dates get ``fill``.
+
+    One window pass, no join back to the input: each row emits its own date
+    and the missing dates up to the next row's date, the latter with
+    ``fill``.  The input is read once, and one date per row is assumed.
+    """
+    nxt = df.withColumn("_next", F.lead(date).over(Window.partitionBy(key).orderBy(date)))
+    last = F.coalesce(F.date_sub("_next", 1), F.col(date))
+    spread = nxt.select(key, F.col(date).alias("_own"), *values,
+                        F.explode(F.sequence(F.col(date), F.greatest(last, F.col(date)))).alias(date))
+    own = F.col(date) == F.col("_own")
+    return spread.select(key, date, *[F.coalesce(F.when(own, F.col(v)),
+                                                 F.lit(fill).cast(df.schema[v].dataType)).alias(v)
+                                      for v in values])
 
 
 def with_position(df: DataFrame, key: str, date: str, name: str = "t") -> DataFrame:

@@ -180,5 +180,5 @@ SECTOR_DAILY_SERIES_SQL = _DAYS_SQL + """
 span as (select sector, min(date) lo, max(date) hi from a group by 1),
 days as (select sector, cast(unnest(generate_series(lo, hi, interval 1 day)) as date) as date from span)
 select days.sector, days.date, coalesce(a.sales, 0) as sales, coalesce(a.basket, 0) as basket
-from days left join a using (sector, date)
+from days left join a on a.sector is not distinct from days.sector and a.date = days.date
 """

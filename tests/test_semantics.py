@@ -77,6 +77,14 @@ def test_gap_fill_and_rolling_head(spark):
     assert [x.m for x in r] == [None, None, pytest.approx(5 / 3), pytest.approx(14 / 3)]
 
 
+def test_gap_fill_keeps_null_key_series_and_fills_null_values(spark):
+    rows = [(None, dt.date(2024, 1, 1), 2), (None, dt.date(2024, 1, 3), 5), ("t", dt.date(2024, 1, 5), None),
+            ("t", dt.date(2024, 1, 6), 3), ("u", dt.date(2024, 1, 9), 7)]
+    df = spark.createDataFrame(rows, "k string, d date, v int")
+    got = sorted(((r.k or ""), r.d.day, r.v) for r in fill_daily_gaps(df, "k", "d", ["v"], 0).collect())
+    assert got == [("", 1, 2), ("", 2, 0), ("", 3, 5), ("t", 5, 0), ("t", 6, 3), ("u", 9, 7)]
+
+
 def test_decomposition_recovers_weekly_pattern(spark):
     pattern = [3.0, -1.0, 0.5, 2.0, -2.5, -1.0, -1.0]
     rows = [("s", dt.date(2024, 1, 1) + dt.timedelta(days=t), 0.1 * t + pattern[t % 7]) for t in range(28)]
