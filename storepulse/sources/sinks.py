@@ -1,6 +1,7 @@
 """Table writers.
 
 * :func:`replace_table`     the whole table is rewritten (dashboards, reports)
+* :func:`append_table`      rows are added (logs of runs)
 * :func:`replace_partitions` only the partitions present in the new rows are
   rewritten (dynamic partition overwrite): loading a day twice replaces that
   day instead of appending it twice
@@ -32,6 +33,16 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+def append_table(df: DataFrame, path: str, fmt: str = "parquet",
+                 partition_by: list[str] | None = None) -> None:
+    """Add rows to a table.  A rerun adds them again; use :func:`replace_partitions` where a
+    load must be safe to repeat."""
+    writer = df.write.mode("append").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
                        fmt: str = "parquet") -> None:
     """Overwrite only the partitions that ``df`` holds rows for."""
