@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.operators.models import KPSS_LEVEL_CRIT, KPSS_LEVEL_P
+
 
 def fill_daily_gaps(df: DataFrame, key: str, date: str, values: list[str], fill=0) -> DataFrame:
     """Every date from each series' first to last date; missing dates get ``fill``.
@@ -88,3 +90,47 @@ def first_difference(df: DataFrame, key: str, date: str, value: str) -> DataFram
     return (df.withColumn("previous", F.lag(value).over(w))
             .filter(F.col("previous").isNotNull())
             .withColumn("diff", F.col(value) - F.col("previous")))
+
+
+def _interpolate(x, xs: tuple[float, ...], ys: tuple[float, ...]):
+    """Piecewise-linear interpolation of ``x`` through (xs, ys), held constant beyond both ends; null stays null."""
+    expr = F.when(x.isNull(), F.lit(None).cast("double")).when(x <= xs[0], F.lit(ys[0]))
+    for (x0, y0), (x1, y1) in zip(zip(xs, ys), zip(xs[1:], ys[1:])):
+        expr = expr.when(x <= x1, F.lit(y0) + (x - F.lit(x0)) * F.lit((y1 - y0) / (x1 - x0)))
+    return expr.otherwise(F.lit(ys[-1]))
+
+
+def kpss_level(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
+    """KPSS level-stationarity test per series: (key, n, statistic, p_value, lags).
+
+    e_t = x_t - mean, S_t = e_1 + ... + e_t (a running-sum window),
+    statistic = sum S_t^2 / (n^2 lrv) with the Bartlett long-run variance
+    lrv = (sum e_t^2 + 2 sum_{k<=L} (1 - k/(L+1)) sum_t e_t e_{t-k}) / n and
+    L = floor(3 sqrt(n) / 13) (Kwiatkowski et al. 1992).  The p-value is
+    interpolated in the published table and held at 0.10 and 0.01 beyond it.
+    Lag products come from ``lag`` windows up to the largest L of any
+    series (one small scalar), so every series is tested in one pass.
+    """
+    w_all = Window.partitionBy(key)
+    w_ord = Window.partitionBy(key).orderBy(date)
+    x = df.select(key, date, F.col(value).cast("double").alias("_x"))
+    e = (x.withColumn("_e", F.col("_x") - F.avg("_x").over(w_all))
+          .withColumn("_s", F.sum("_e").over(w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    longest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    cap = int(3.0 * longest ** 0.5 / 13.0)
+    lagged = e.select(key, "_e", "_s", *[F.lag("_e", k).over(w_ord).alias(f"_l{k}") for k in range(1, cap + 1)])
+    sums = lagged.groupBy(key).agg(
+        F.count("*").alias("n"), F.sum(F.col("_e") * F.col("_e")).alias("_ee"),
+        F.sum(F.col("_s") * F.col("_s")).alias("_ss"),
+        *[F.coalesce(F.sum(F.col("_e") * F.col(f"_l{k}")), F.lit(0.0)).alias(f"_g{k}") for k in range(1, cap + 1)])
+    lags = F.floor(F.lit(3.0) * F.sqrt("n") / F.lit(13.0)).cast("int")
+    weighted = F.lit(0.0)
+    for k in range(1, cap + 1):
+        weighted = weighted + F.when(F.lit(k) <= F.col("lags"),
+                                     (F.lit(1.0) - F.lit(float(k)) / (F.col("lags") + 1)) * F.col(f"_g{k}")
+                                     ).otherwise(F.lit(0.0))
+    out = sums.withColumn("lags", lags).withColumn("_lrv", (F.col("_ee") + 2.0 * weighted) / F.col("n"))
+    stat = F.when(F.col("_lrv") > 0, F.col("_ss") / (F.col("n") * F.col("n") * F.col("_lrv")))
+    out = out.withColumn("statistic", stat)
+    return out.select(key, F.col("n").cast("int"), "statistic",
+                      _interpolate(F.col("statistic"), KPSS_LEVEL_CRIT, KPSS_LEVEL_P).alias("p_value"), "lags")

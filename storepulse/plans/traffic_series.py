@@ -135,10 +135,9 @@ def adf_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpss_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """KPSS level-stationarity test per shop (shops with at least 20 points)."""
-    def fn(key, _dates, x):
-        return [{KEY: key, **M.kpss(x)}] if len(x) >= MIN_POINTS else []
-    return _per_shop(shop_series(spark, tables_dir), fn, KPSS_SCHEMA)
+    """KPSS level-stationarity test per shop (shops with at least 20 points), as window aggregates."""
+    tested = S.kpss_level(shop_series(spark, tables_dir), KEY, "date", "traffic")
+    return tested.filter(F.col("n") >= MIN_POINTS).select(*KPSS_SCHEMA.fieldNames())
 
 
 def differencing_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,3 +69,33 @@ def test_integrate_inverts_differencing():
     w = M.difference(x, 1, 1, 7)
     back = M.integrate(x, w_full[len(w):], 1, 1, 7)
     assert back == pytest.approx(full[len(x):])
+
+
+def test_kpss_window_query_equals_direct_computation(spark, sf_mid):
+    import datetime as dt
+
+    from storepulse.operators.series import kpss_level
+    from storepulse.plans.traffic_series import KEY, shop_series
+
+    rng = np.random.default_rng(21)
+    made = {"walk": np.cumsum(rng.normal(size=500)), "noise": rng.normal(size=500),
+            "short": rng.normal(size=15), "flat": np.full(40, 3.0), "trend": np.arange(60, dtype=float)}
+    start = dt.date(2024, 1, 1)
+    rows = [(k, start + dt.timedelta(days=i), float(v)) for k, xs in made.items() for i, v in enumerate(xs)]
+    got = {r.k: r for r in kpss_level(spark.createDataFrame(rows, "k string, d date, v double"),
+                                      "k", "d", "v").collect()}
+    for k, xs in made.items():
+        want = M.kpss(xs)
+        assert got[k].lags == want["lags"]
+        if np.isfinite(want["statistic"]):
+            assert got[k].statistic == pytest.approx(want["statistic"], rel=1e-9)
+            assert got[k].p_value == pytest.approx(want["p_value"], rel=1e-9)
+        else:
+            assert got[k].statistic is None and got[k].p_value is None
+
+    series = shop_series(spark, sf_mid)
+    shops = {}
+    for r in series.orderBy(KEY, "date").collect():
+        shops.setdefault(r[KEY], []).append(float(r.traffic))
+    for r in kpss_level(series, KEY, "date", "traffic").collect():
+        assert r.statistic == pytest.approx(M.kpss(np.array(shops[r[KEY]]))["statistic"], rel=1e-9)
