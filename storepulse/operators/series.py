@@ -134,3 +134,22 @@ def kpss_level(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
     out = out.withColumn("statistic", stat)
     return out.select(key, F.col("n").cast("int"), "statistic",
                       _interpolate(F.col("statistic"), KPSS_LEVEL_CRIT, KPSS_LEVEL_P).alias("p_value"), "lags")
+
+
+def ar_gram(df: DataFrame, key: str, date: str, value: str, p: int) -> DataFrame:
+    """Per series, the least-squares cross products of an AR(p) with constant.
+
+    Lag columns x_{t-1} .. x_{t-p} come from ``lag`` windows; over the rows
+    where all are present, one aggregate sums z_i z_j and z_i y for
+    z = (1, x_{t-1}, .., x_{t-p}) and y = x_t.  Returns (key, rows, xtx, xty)
+    with xtx the (p+1) x (p+1) matrix as a flat row-major array; solving the
+    normal equations needs only these (p+1)(p+2) numbers per series.
+    """
+    w = Window.partitionBy(key).orderBy(date)
+    z = [F.lit(1.0)] + [F.lag(F.col(value).cast("double"), k).over(w) for k in range(1, p + 1)]
+    rows = df.select(key, F.col(value).cast("double").alias("_y"), *[c.alias(f"_z{i}") for i, c in enumerate(z)])
+    rows = rows.filter(F.col(f"_z{p}").isNotNull()) if p else rows
+    cells = [F.sum(F.col(f"_z{i}") * F.col(f"_z{j}")) for i in range(p + 1) for j in range(p + 1)]
+    return rows.groupBy(key).agg(
+        F.count("*").alias("rows"), F.array(*cells).alias("xtx"),
+        F.array(*[F.sum(F.col(f"_z{i}") * F.col("_y")) for i in range(p + 1)]).alias("xty"))

@@ -14,7 +14,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
@@ -155,19 +155,37 @@ AR_SCHEMA = _schema((KEY, StringType()), ("date", DateType()), ("actual", LongTy
 
 def ar_fit_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2024, 6, 1),
                     p: int = 7) -> DataFrame:
-    """AR(7) per shop fitted before the cutoff and forecast over the held-out dates."""
-    def fn(key, dates, x):
-        dates = pd.to_datetime(dates).date
-        train = np.array([v for d, v in zip(dates, x) if d < cutoff])
-        test = [(d, v) for d, v in zip(dates, x) if d >= cutoff]
-        if not test or len(train) <= 2 * p + 1:
-            return []
-        const, phi = M.ar_fit(train, p)
-        fc = M.ar_forecast(train, const, phi, len(test))
-        rmse = float(np.sqrt(np.mean((np.array([v for _, v in test]) - fc) ** 2)))
-        return [{KEY: key, "date": d, "actual": int(v), "forecast": float(f), "rmse": rmse}
-                for (d, v), f in zip(test, fc)]
-    return _per_shop(shop_series(spark, tables_dir), fn, AR_SCHEMA)
+    """AR(7) per shop fitted before the cutoff and forecast over the held-out dates.
+
+    Spark computes what the fit needs: the normal-equation sums over the
+    training rows (:func:`storepulse.operators.series.ar_gram`), the last p
+    training values and the held-out rows.  Each shop's small solve and its
+    recursive forecast then run on those few numbers in a grouped Python
+    worker.  Shops with at most 2p + 1 training days are skipped.
+    """
+    ship_library()
+    series = shop_series(spark, tables_dir).select(KEY, "date", F.col("traffic").cast("double").alias("x"))
+    train = series.filter(F.col("date") < F.lit(cutoff))
+    gram = S.ar_gram(train, KEY, "date", "x", p).filter(F.col("rows") > p + 1)
+    newest = Window.partitionBy(KEY).orderBy(F.col("date").desc())
+    last = (train.withColumn("_k", F.row_number().over(newest)).filter(F.col("_k") <= p)
+            .groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("date", "x"))).alias("_last"))
+            .select(KEY, F.col("_last.x").alias("last")))
+    held_out = series.filter(F.col("date") >= F.lit(cutoff))
+    rows = held_out.join(gram.join(last, KEY), KEY)
+    cols = AR_SCHEMA.fieldNames()
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        xtx = np.array(pdf["xtx"].iloc[0], dtype=float).reshape(p + 1, p + 1)
+        beta = np.linalg.lstsq(xtx, np.array(pdf["xty"].iloc[0], dtype=float), rcond=None)[0]
+        actual = pdf["x"].to_numpy(dtype=float)
+        fc = M.ar_forecast(np.array(pdf["last"].iloc[0], dtype=float), float(beta[0]), beta[1:], len(pdf))
+        rmse = float(np.sqrt(np.mean((actual - fc) ** 2)))
+        return pd.DataFrame({KEY: pdf[KEY].iloc[0], "date": pdf["date"].to_numpy(),
+                             "actual": actual.astype("int64"), "forecast": fc, "rmse": rmse}, columns=cols)
+
+    return M.spread_groups(rows, [KEY]).groupBy(KEY).applyInPandas(fit, AR_SCHEMA)
 
 
 ARIMA_SCHEMA = _schema((KEY, StringType()), ("step", IntegerType()), ("date", DateType()),

@@ -99,3 +99,31 @@ def test_kpss_window_query_equals_direct_computation(spark, sf_mid):
         shops.setdefault(r[KEY], []).append(float(r.traffic))
     for r in kpss_level(series, KEY, "date", "traffic").collect():
         assert r.statistic == pytest.approx(M.kpss(np.array(shops[r[KEY]]))["statistic"], rel=1e-9)
+
+
+def test_ar_forecast_from_spark_sums_equals_direct_fit(spark, sf_mid):
+    import datetime as dt
+
+    from storepulse.plans.traffic_series import KEY, ar_fit_forecast, shop_series
+
+    cutoff, p = dt.date(2024, 6, 1), 7
+    got = {(r[KEY], r.date): r for r in ar_fit_forecast(spark, sf_mid, cutoff, p).collect()}
+    series = {}
+    for r in shop_series(spark, sf_mid).orderBy(KEY, "date").collect():
+        series.setdefault(r[KEY], []).append((r.date, float(r.traffic)))
+    want = {}
+    for shop, pts in series.items():
+        train = np.array([v for d, v in pts if d < cutoff])
+        test = [(d, v) for d, v in pts if d >= cutoff]
+        if not test or len(train) <= 2 * p + 1:
+            continue
+        const, phi = M.ar_fit(train, p)
+        fc = M.ar_forecast(train, const, phi, len(test))
+        rmse = float(np.sqrt(np.mean((np.array([v for _, v in test]) - fc) ** 2)))
+        for (d, v), f in zip(test, fc):
+            want[(shop, d)] = (int(v), float(f), rmse)
+    assert set(got) == set(want) and want
+    for k, (actual, f, rmse) in want.items():
+        assert got[k].actual == actual
+        assert got[k].forecast == pytest.approx(f, rel=1e-6, abs=1e-6)
+        assert got[k].rmse == pytest.approx(rmse, rel=1e-6)
