@@ -153,3 +153,38 @@ def ar_gram(df: DataFrame, key: str, date: str, value: str, p: int) -> DataFrame
     return rows.groupBy(key).agg(
         F.count("*").alias("rows"), F.array(*cells).alias("xtx"),
         F.array(*[F.sum(F.col(f"_z{i}") * F.col("_y")) for i in range(p + 1)]).alias("xty"))
+
+
+def adf_max_lag(n):
+    """Schwert's rule floor(12 (n/100)^(1/4)), capped at n/2 - 3 and at least 0 (a Column of n)."""
+    rule = F.floor(F.lit(12.0) * F.pow(n / F.lit(100.0), F.lit(0.25)))
+    return F.greatest(F.lit(0), F.least(rule, F.floor(n / F.lit(2)) - 3)).cast("int")
+
+
+def adf_gram(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
+    """Per series and lag order l, the cross products of the ADF regression over rows t >= l.
+
+    The regression of dx_t on (1, x_{t-1}, dx_{t-1} .. dx_{t-l}) is built from
+    ``lag`` windows.  Row t enters the sums of every order l <= min(t, K),
+    K the series' maximum order, so one aggregate yields each order's full
+    sample, and order K's sums are the common sample on which orders are
+    compared by AIC.  Returns (key, n, max_lag, lag, rows, gram) with gram the
+    flat row-major matrix over the columns (1, level, dx lags 1..Kmax, dx).
+    """
+    w_all = Window.partitionBy(key)
+    w = Window.partitionBy(key).orderBy(date)
+    n = df.groupBy(key).count()
+    k_max = n.agg(F.max(adf_max_lag(F.col("count")))).first()[0] or 0
+    x = F.col(value).cast("double")
+    cols = [F.lit(1.0), F.lag(x, 1).over(w)] + [F.lag(x, k).over(w) - F.lag(x, k + 1).over(w)
+                                              for k in range(1, k_max + 1)] + [x - F.lag(x, 1).over(w)]
+    rows = df.select(key, (F.row_number().over(w) - 2).alias("_t"), F.count("*").over(w_all).alias("n"),
+                     *[c.alias(f"_c{i}") for i, c in enumerate(cols)])
+    rows = rows.filter(F.col("_t") >= 0).withColumn("max_lag", adf_max_lag(F.col("n")))
+    c = len(cols)
+    filled = rows.select(key, "_t", "n", "max_lag",
+                         *[F.coalesce(F.col(f"_c{i}"), F.lit(0.0)).alias(f"_c{i}") for i in range(c)])
+    per_lag = filled.withColumn("lag", F.explode(F.sequence(F.lit(0), F.least("_t", "max_lag"))))
+    cells = [F.sum(F.col(f"_c{i}") * F.col(f"_c{j}")) for i in range(c) for j in range(c)]
+    return per_lag.groupBy(key, "n", "max_lag", "lag").agg(F.count("*").alias("rows"),
+                                                           F.array(*cells).alias("gram"))

@@ -128,10 +128,25 @@ DIFF_SCHEMA = _schema((KEY, StringType()), ("d_adf", IntegerType()), ("d_kpss",
 
 
 def adf_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Augmented Dickey-Fuller test per shop (shops with at least 20 points)."""
-    def fn(key, _dates, x):
-        return [{KEY: key, **M.adf(x)}] if len(x) >= MIN_POINTS else []
-    return _per_shop(shop_series(spark, tables_dir), fn, ADF_SCHEMA)
+    """Augmented Dickey-Fuller test per shop (shops with at least 20 points).
+
+    The regression's lag columns and cross products per lag order are Spark
+    window aggregates (:func:`storepulse.operators.series.adf_gram`); each
+    shop's lag choice and t-statistic come from those small matrices alone.
+    """
+    ship_library()
+    grams = S.adf_gram(shop_series(spark, tables_dir), KEY, "date", "traffic").filter(
+        F.col("n") >= MIN_POINTS)
+    cols = ADF_SCHEMA.fieldNames()
+
+    def test(pdf: pd.DataFrame) -> pd.DataFrame:
+        size = int(round(len(pdf["gram"].iloc[0]) ** 0.5))
+        by_lag = {int(r.lag): (int(r.rows), np.array(r.gram, dtype=float).reshape(size, size))
+                  for r in pdf.itertuples()}
+        out = M.adf_from_gram(by_lag, int(pdf["max_lag"].iloc[0]))
+        return pd.DataFrame([{KEY: pdf[KEY].iloc[0], **out}], columns=cols)
+
+    return M.spread_groups(grams, [KEY]).groupBy(KEY).applyInPandas(test, ADF_SCHEMA)
 
 
 def kpss_test(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,3 +127,44 @@ def test_ar_forecast_from_spark_sums_equals_direct_fit(spark, sf_mid):
         assert got[k].actual == actual
         assert got[k].forecast == pytest.approx(f, rel=1e-6, abs=1e-6)
         assert got[k].rmse == pytest.approx(rmse, rel=1e-6)
+
+
+def _adf_via_spark_sums(spark, made):
+    import datetime as dt
+
+    from storepulse.operators.series import adf_gram
+
+    start = dt.date(2024, 1, 1)
+    rows = [(k, start + dt.timedelta(days=i), float(v)) for k, xs in made.items() for i, v in enumerate(xs)]
+    grams = {}
+    for r in adf_gram(spark.createDataFrame(rows, "k string, d date, v double"), "k", "d", "v").collect():
+        size = int(round(len(r.gram) ** 0.5))
+        grams.setdefault(r.k, ({}, r.max_lag))[0][r.lag] = (r.rows, np.array(r.gram).reshape(size, size))
+    return {k: M.adf_from_gram(g, max_lag) for k, (g, max_lag) in grams.items()}
+
+
+def test_adf_from_spark_sums_equals_direct_test(spark, sf_mid):
+    from storepulse.plans.traffic_series import KEY, adf_test, shop_series
+
+    rng = np.random.default_rng(4)
+    made = {"walk": np.cumsum(rng.normal(size=300)), "noise": rng.normal(size=300) * 50 + 1000,
+            "ar": _ar1(120, 0.7, 9), "short": rng.normal(size=21), "flat": np.full(30, 7.0)}
+    got = _adf_via_spark_sums(spark, made)
+    for k, xs in made.items():
+        want = M.adf(xs)
+        assert (got[k]["lags"], got[k]["nobs"]) == (want["lags"], want["nobs"]), k
+        for field in ("statistic", "p_value", "crit_1", "crit_5", "crit_10"):
+            if np.isfinite(want[field]):
+                assert got[k][field] == pytest.approx(want[field], rel=1e-6, abs=1e-9), (k, field)
+            else:
+                assert not np.isfinite(got[k][field]), (k, field)
+
+    series = {}
+    for r in shop_series(spark, sf_mid).orderBy(KEY, "date").collect():
+        series.setdefault(r[KEY], []).append(float(r.traffic))
+    rows = adf_test(spark, sf_mid).collect()
+    assert {r[KEY] for r in rows} == {k for k, v in series.items() if len(v) >= 20}
+    for r in rows:
+        want = M.adf(np.array(series[r[KEY]]))
+        assert (r.lags, r.nobs) == (want["lags"], want["nobs"])
+        assert r.statistic == pytest.approx(want["statistic"], rel=1e-6)
