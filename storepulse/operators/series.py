@@ -9,11 +9,20 @@ aggregate expressions that run inside whole-stage code generation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.operators.models import KPSS_LEVEL_CRIT, KPSS_LEVEL_P
 
+Key = str | list[str]
+
+
+def _keys(key: Key) -> list[str]:
+    """Series key columns: one (a shop) or several (a shop and a differencing order)."""
+    return [key] if isinstance(key, str) else list(key)
+
 
 def fill_daily_gaps(df: DataFrame, key: str, date: str, values: list[str], fill=0) -> DataFrame:
     """Every date from each series' first to last date; missing dates get ``fill``.
@@ -100,7 +109,7 @@ def _interpolate(x, xs: tuple[float, ...], ys: tuple[float, ...]):
     return expr.otherwise(F.lit(ys[-1]))
 
 
-def kpss_level(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
+def kpss_level(df: DataFrame, key: Key, date: str, value: str) -> DataFrame:
     """KPSS level-stationarity test per series: (key, n, statistic, p_value, lags).
 
     e_t = x_t - mean, S_t = e_1 + ... + e_t (a running-sum window),
@@ -111,15 +120,16 @@ def kpss_level(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
     Lag products come from ``lag`` windows up to the largest L of any
     series (one small scalar), so every series is tested in one pass.
     """
-    w_all = Window.partitionBy(key)
-    w_ord = Window.partitionBy(key).orderBy(date)
-    x = df.select(key, date, F.col(value).cast("double").alias("_x"))
+    keys = _keys(key)
+    w_all = Window.partitionBy(*keys)
+    w_ord = Window.partitionBy(*keys).orderBy(date)
+    x = df.select(*keys, date, F.col(value).cast("double").alias("_x"))
     e = (x.withColumn("_e", F.col("_x") - F.avg("_x").over(w_all))
           .withColumn("_s", F.sum("_e").over(w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    longest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     cap = int(3.0 * longest ** 0.5 / 13.0)
-    lagged = e.select(key, "_e", "_s", *[F.lag("_e", k).over(w_ord).alias(f"_l{k}") for k in range(1, cap + 1)])
-    sums = lagged.groupBy(key).agg(
+    lagged = e.select(*keys, "_e", "_s", *[F.lag("_e", k).over(w_ord).alias(f"_l{k}") for k in range(1, cap + 1)])
+    sums = lagged.groupBy(*keys).agg(
         F.count("*").alias("n"), F.sum(F.col("_e") * F.col("_e")).alias("_ee"),
         F.sum(F.col("_s") * F.col("_s")).alias("_ss"),
         *[F.coalesce(F.sum(F.col("_e") * F.col(f"_l{k}")), F.lit(0.0)).alias(f"_g{k}") for k in range(1, cap + 1)])
@@ -132,7 +142,7 @@ def kpss_level(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
     out = sums.withColumn("lags", lags).withColumn("_lrv", (F.col("_ee") + 2.0 * weighted) / F.col("n"))
     stat = F.when(F.col("_lrv") > 0, F.col("_ss") / (F.col("n") * F.col("n") * F.col("_lrv")))
     out = out.withColumn("statistic", stat)
-    return out.select(key, F.col("n").cast("int"), "statistic",
+    return out.select(*keys, F.col("n").cast("int"), "statistic",
                       _interpolate(F.col("statistic"), KPSS_LEVEL_CRIT, KPSS_LEVEL_P).alias("p_value"), "lags")
 
 
@@ -161,7 +171,7 @@ def adf_max_lag(n):
     return F.greatest(F.lit(0), F.least(rule, F.floor(n / F.lit(2)) - 3)).cast("int")
 
 
-def adf_gram(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
+def adf_gram(df: DataFrame, key: Key, date: str, value: str) -> DataFrame:
     """Per series and lag order l, the cross products of the ADF regression over rows t >= l.
 
     The regression of dx_t on (1, x_{t-1}, dx_{t-1} .. dx_{t-l}) is built from
@@ -171,20 +181,42 @@ def adf_gram(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
     compared by AIC.  Returns (key, n, max_lag, lag, rows, gram) with gram the
     flat row-major matrix over the columns (1, level, dx lags 1..Kmax, dx).
     """
-    w_all = Window.partitionBy(key)
-    w = Window.partitionBy(key).orderBy(date)
-    n = df.groupBy(key).count()
+    keys = _keys(key)
+    w_all = Window.partitionBy(*keys)
+    w = Window.partitionBy(*keys).orderBy(date)
+    n = df.groupBy(*keys).count()
     k_max = n.agg(F.max(adf_max_lag(F.col("count")))).first()[0] or 0
     x = F.col(value).cast("double")
     cols = [F.lit(1.0), F.lag(x, 1).over(w)] + [F.lag(x, k).over(w) - F.lag(x, k + 1).over(w)
                                               for k in range(1, k_max + 1)] + [x - F.lag(x, 1).over(w)]
-    rows = df.select(key, (F.row_number().over(w) - 2).alias("_t"), F.count("*").over(w_all).alias("n"),
+    rows = df.select(*keys, (F.row_number().over(w) - 2).alias("_t"), F.count("*").over(w_all).alias("n"),
                      *[c.alias(f"_c{i}") for i, c in enumerate(cols)])
     rows = rows.filter(F.col("_t") >= 0).withColumn("max_lag", adf_max_lag(F.col("n")))
     c = len(cols)
-    filled = rows.select(key, "_t", "n", "max_lag",
+    filled = rows.select(*keys, "_t", "n", "max_lag",
                          *[F.coalesce(F.col(f"_c{i}"), F.lit(0.0)).alias(f"_c{i}") for i in range(c)])
     per_lag = filled.withColumn("lag", F.explode(F.sequence(F.lit(0), F.least("_t", "max_lag"))))
     cells = [F.sum(F.col(f"_c{i}") * F.col(f"_c{j}")) for i in range(c) for j in range(c)]
-    return per_lag.groupBy(key, "n", "max_lag", "lag").agg(F.count("*").alias("rows"),
+    return per_lag.groupBy(*keys, "n", "max_lag", "lag").agg(F.count("*").alias("rows"),
                                                            F.array(*cells).alias("gram"))
+
+
+def differences(df: DataFrame, key: str, date: str, value: str, max_d: int) -> DataFrame:
+    """(key, d, date, v): the series differenced d times, d = 0..max_d, first d dates dropped.
+
+    v_t = sum_j (-1)^j C(d, j) x_{t-j}, from ``lag`` windows up to max_d, so
+    every order of every series comes from one pass over the rows.
+    """
+    w = Window.partitionBy(key).orderBy(date)
+    x = F.col(value).cast("double")
+    lagged = df.select(key, date, *[(x if j == 0 else F.lag(x, j).over(w)).alias(f"_x{j}")
+                                    for j in range(max_d + 1)])
+    orders = []
+    for d in range(max_d + 1):
+        v = F.lit(0.0)
+        for j in range(d + 1):
+            v = v + F.lit(float((-1) ** j * math.comb(d, j))) * F.col(f"_x{j}")
+        orders.append(F.struct(F.lit(d).alias("d"), v.alias("v")))
+    out = lagged.select(key, date, F.explode(F.array(*orders)).alias("_o"))
+    return out.select(key, F.col("_o.d").alias("d"), date, F.col("_o.v").alias("v")).filter(
+        F.col("v").isNotNull())

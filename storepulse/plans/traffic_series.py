@@ -155,11 +155,46 @@ def kpss_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tested.filter(F.col("n") >= MIN_POINTS).select(*KPSS_SCHEMA.fieldNames())
 
 
-def differencing_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Differences each shop's traffic needs: the larger of the ADF and KPSS answers."""
-    def fn(key, _dates, x):
-        return [{KEY: key, **M.differencing_order(x)}] if len(x) >= MIN_POINTS else []
-    return _per_shop(shop_series(spark, tables_dir), fn, DIFF_SCHEMA)
+ADF_P_SCHEMA = _schema((KEY, StringType()), ("d", IntegerType()), ("adf_p", DoubleType()))
+
+
+def differencing_order(spark: SparkSession, tables_dir: str, alpha: float = 0.05, max_d: int = 6) -> DataFrame:
+    """Differences each shop's traffic needs: the larger of the ADF and KPSS answers.
+
+    d_adf is the smallest d whose d-times differenced series rejects a unit
+    root (ADF p < alpha), d_kpss the smallest d that keeps level stationarity
+    (KPSS p >= alpha); max_d when none does.  All orders of all shops are
+    tested at once: the differenced series form one table keyed by (shop, d),
+    KPSS runs as window aggregates, and ADF's per-order cross products come
+    from Spark with only the small solves in Python.  Orders leaving fewer
+    than 8 points are not tested.
+    """
+    return differencing_order_from(shop_series(spark, tables_dir), alpha, max_d)
+
+
+def differencing_order_from(series: DataFrame, alpha: float = 0.05, max_d: int = 6) -> DataFrame:
+    """:func:`differencing_order` for series rows (shop_code, date, traffic)."""
+    ship_library()
+    sizes = series.groupBy(KEY).count().filter(F.col("count") >= MIN_POINTS).select(KEY)
+    diffs = S.differences(series.join(sizes, KEY, "left_semi"), KEY, "date", "traffic", max_d)
+    keys = [KEY, "d"]
+    kpss = S.kpss_level(diffs, keys, "date", "v").filter(F.col("n") >= 8).select(
+        *keys, F.col("p_value").alias("kpss_p"))
+
+    def adf_p(pdf: pd.DataFrame) -> pd.DataFrame:
+        size = int(round(len(pdf["gram"].iloc[0]) ** 0.5))
+        by_lag = {int(r.lag): (int(r.rows), np.array(r.gram, dtype=float).reshape(size, size))
+                  for r in pdf.itertuples()}
+        p = M.adf_from_gram(by_lag, int(pdf["max_lag"].iloc[0]))["p_value"]
+        return pd.DataFrame({KEY: [pdf[KEY].iloc[0]], "d": [int(pdf["d"].iloc[0])], "adf_p": [p]})
+
+    grams = S.adf_gram(diffs, keys, "date", "v").filter(F.col("n") >= 8)
+    adf = M.spread_groups(grams, keys).groupBy(*keys).applyInPandas(adf_p, ADF_P_SCHEMA)
+    tested = kpss.join(adf, keys, "full_outer")
+    first = (lambda cond: F.coalesce(F.min(F.when(cond, F.col("d"))), F.lit(max_d)).cast("int"))
+    orders = tested.groupBy(KEY).agg(first(F.col("adf_p") < alpha).alias("d_adf"),
+                                     first(F.col("kpss_p") >= alpha).alias("d_kpss"))
+    return orders.select(KEY, "d_adf", "d_kpss", F.greatest("d_adf", "d_kpss").alias("d"))
 
 
 # ------------------------------------------------------------- forecasts

@@ -168,3 +168,26 @@ def test_adf_from_spark_sums_equals_direct_test(spark, sf_mid):
         want = M.adf(np.array(series[r[KEY]]))
         assert (r.lags, r.nobs) == (want["lags"], want["nobs"])
         assert r.statistic == pytest.approx(want["statistic"], rel=1e-6)
+
+
+def test_differencing_order_over_all_orders_at_once_equals_loop(spark, sf_mid):
+    import datetime as dt
+
+    from storepulse.plans.traffic_series import KEY, differencing_order_from, shop_series
+
+    rng = np.random.default_rng(8)
+    made = {"walk": np.cumsum(rng.normal(size=200)), "noise": rng.normal(size=200),
+            "twice": np.cumsum(np.cumsum(rng.normal(size=200))), "flat": np.full(25, 2.0),
+            "tiny": rng.normal(size=12)}
+    start = dt.date(2024, 1, 1)
+    rows = [(k, start + dt.timedelta(days=i), float(v)) for k, xs in made.items() for i, v in enumerate(xs)]
+    df = spark.createDataFrame(rows, f"{KEY} string, date date, traffic double")
+    got = {r[KEY]: (r.d_adf, r.d_kpss, r.d) for r in differencing_order_from(df).collect()}
+    want = {k: tuple(M.differencing_order(xs).values()) for k, xs in made.items() if len(xs) >= 20}
+    assert got == want
+
+    series = {}
+    for r in shop_series(spark, sf_mid).orderBy(KEY, "date").collect():
+        series.setdefault(r[KEY], []).append(float(r.traffic))
+    got = {r[KEY]: (r.d_adf, r.d_kpss, r.d) for r in differencing_order_from(shop_series(spark, sf_mid)).collect()}
+    assert got == {k: tuple(M.differencing_order(np.array(v)).values()) for k, v in series.items() if len(v) >= 20}
