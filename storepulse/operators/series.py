@@ -172,14 +172,16 @@ def adf_max_lag(n):
 
 
 def adf_gram(df: DataFrame, key: Key, date: str, value: str) -> DataFrame:
-    """Per series and lag order l, the cross products of the ADF regression over rows t >= l.
+    """Per series, cross products of the ADF regression in buckets of rows.
 
     The regression of dx_t on (1, x_{t-1}, dx_{t-1} .. dx_{t-l}) is built from
-    ``lag`` windows.  Row t enters the sums of every order l <= min(t, K),
-    K the series' maximum order, so one aggregate yields each order's full
-    sample, and order K's sums are the common sample on which orders are
-    compared by AIC.  Returns (key, n, max_lag, lag, rows, gram) with gram the
-    flat row-major matrix over the columns (1, level, dx lags 1..Kmax, dx).
+    ``lag`` windows.  Each row is summed once, into bucket min(t, K), K the
+    series' maximum lag order: bucket b < K holds row t = b alone, bucket K
+    all rows t >= K.  Order l's full sample (rows t >= l) is then the sum of
+    the buckets >= l, and bucket K is the common sample on which orders are
+    compared by AIC.  Returns (key, n, max_lag, bucket, rows, gram) with gram
+    the upper triangle, row by row, of the matrix over the columns
+    (1, level, dx lags 1..Kmax, dx).
     """
     keys = _keys(key)
     w_all = Window.partitionBy(*keys)
@@ -193,12 +195,11 @@ def adf_gram(df: DataFrame, key: Key, date: str, value: str) -> DataFrame:
                      *[c.alias(f"_c{i}") for i, c in enumerate(cols)])
     rows = rows.filter(F.col("_t") >= 0).withColumn("max_lag", adf_max_lag(F.col("n")))
     c = len(cols)
-    filled = rows.select(*keys, "_t", "n", "max_lag",
+    filled = rows.select(*keys, F.least("_t", "max_lag").alias("bucket"), "n", "max_lag",
                          *[F.coalesce(F.col(f"_c{i}"), F.lit(0.0)).alias(f"_c{i}") for i in range(c)])
-    per_lag = filled.withColumn("lag", F.explode(F.sequence(F.lit(0), F.least("_t", "max_lag"))))
-    cells = [F.sum(F.col(f"_c{i}") * F.col(f"_c{j}")) for i in range(c) for j in range(c)]
-    return per_lag.groupBy(*keys, "n", "max_lag", "lag").agg(F.count("*").alias("rows"),
-                                                           F.array(*cells).alias("gram"))
+    cells = [F.sum(F.col(f"_c{i}") * F.col(f"_c{j}")) for i in range(c) for j in range(i, c)]
+    return filled.groupBy(*keys, "n", "max_lag", "bucket").agg(F.count("*").alias("rows"),
+                                                              F.array(*cells).alias("gram"))
 
 
 def differences(df: DataFrame, key: str, date: str, value: str, max_d: int) -> DataFrame:

@@ -29,6 +29,7 @@ def flatten_holidays(feed: DataFrame) -> DataFrame:
 
 
 def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The holiday feed as one row per day and holiday; days without one say 'no holiday'."""
     return flatten_holidays(read_table(spark, tables_dir, "holiday_feed"))
 
 

@@ -33,9 +33,14 @@ MIN_POINTS = 20
 
 
 def shop_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(shop_code, date, traffic) with gaps filled by 0."""
+    """(shop_code, date, traffic) with gaps filled by 0, computed once and checkpointed.
+
+    One row per shop and day is small, while the jobs read it from several
+    branches (windows, joins, per-series scalars); the checkpoint keeps them
+    from each recomputing the footfall cleaning.
+    """
     footfall, counters = (read_table(spark, tables_dir, n) for n in ("footfall", "shop_counters"))
-    return S.fill_daily_gaps(daily_traffic(footfall, counters), KEY, "date", ["traffic"], 0)
+    return sinks.checkpointed(S.fill_daily_gaps(daily_traffic(footfall, counters), KEY, "date", ["traffic"], 0))
 
 
 def _schema(*fields) -> StructType:
@@ -127,6 +132,13 @@ DIFF_SCHEMA = _schema((KEY, StringType()), ("d_adf", IntegerType()), ("d_kpss",
                       ("d", IntegerType()))
 
 
+def _buckets(pdf: pd.DataFrame) -> dict:
+    """Bucketed ADF cross products of one series, as full matrices by bucket."""
+    cells = len(pdf["gram"].iloc[0])
+    size = int(round(((8 * cells + 1) ** 0.5 - 1) / 2))
+    return {int(r.bucket): (int(r.rows), M.upper_to_full(r.gram, size)) for r in pdf.itertuples()}
+
+
 def adf_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Augmented Dickey-Fuller test per shop (shops with at least 20 points).
 
@@ -140,10 +152,7 @@ def adf_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ADF_SCHEMA.fieldNames()
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        size = int(round(len(pdf["gram"].iloc[0]) ** 0.5))
-        by_lag = {int(r.lag): (int(r.rows), np.array(r.gram, dtype=float).reshape(size, size))
-                  for r in pdf.itertuples()}
-        out = M.adf_from_gram(by_lag, int(pdf["max_lag"].iloc[0]))
+        out = M.adf_from_buckets(_buckets(pdf), int(pdf["max_lag"].iloc[0]))
         return pd.DataFrame([{KEY: pdf[KEY].iloc[0], **out}], columns=cols)
 
     return M.spread_groups(grams, [KEY]).groupBy(KEY).applyInPandas(test, ADF_SCHEMA)
@@ -176,16 +185,13 @@ def differencing_order_from(series: DataFrame, alpha: float = 0.05, max_d: int =
     """:func:`differencing_order` for series rows (shop_code, date, traffic)."""
     ship_library()
     sizes = series.groupBy(KEY).count().filter(F.col("count") >= MIN_POINTS).select(KEY)
-    diffs = S.differences(series.join(sizes, KEY, "left_semi"), KEY, "date", "traffic", max_d)
+    diffs = sinks.checkpointed(S.differences(series.join(sizes, KEY, "left_semi"), KEY, "date", "traffic", max_d))
     keys = [KEY, "d"]
     kpss = S.kpss_level(diffs, keys, "date", "v").filter(F.col("n") >= 8).select(
         *keys, F.col("p_value").alias("kpss_p"))
 
     def adf_p(pdf: pd.DataFrame) -> pd.DataFrame:
-        size = int(round(len(pdf["gram"].iloc[0]) ** 0.5))
-        by_lag = {int(r.lag): (int(r.rows), np.array(r.gram, dtype=float).reshape(size, size))
-                  for r in pdf.itertuples()}
-        p = M.adf_from_gram(by_lag, int(pdf["max_lag"].iloc[0]))["p_value"]
+        p = M.adf_from_buckets(_buckets(pdf), int(pdf["max_lag"].iloc[0]))["p_value"]
         return pd.DataFrame({KEY: [pdf[KEY].iloc[0]], "d": [int(pdf["d"].iloc[0])], "adf_p": [p]})
 
     grams = S.adf_gram(diffs, keys, "date", "v").filter(F.col("n") >= 8)

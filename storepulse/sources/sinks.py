@@ -8,6 +8,8 @@
 * :func:`materialize`       write an intermediate table once and read it back,
   so later stages reuse it and lineage is cut at a shared, durable folder
 * :func:`export_partitioned` one folder per group value (file exports)
+* :func:`checkpointed`      a small table read by many stages, stored once in the
+  checkpoint folder
 * :class:`Scratch`           intermediate tables of one job run, written once,
   read by every later stage, and removed when the run has written its output
 
@@ -22,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.session import fresh_work_path
+from storepulse.session import checkpoint_root, fresh_work_path
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -56,6 +58,20 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
+
+    Meant for small derived tables that many later stages read, such as one
+    value per shop and day: each reader, and each scalar taken from it, scans
+    the stored rows instead of recomputing them from the raw feed, and the
+    lineage is cut, so a lost executor costs a re-read.  Spark removes the
+    files once the DataFrame is no longer referenced
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def read_back(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     reader = spark.read.format(fmt)
     if schema is not None:

@@ -138,9 +138,9 @@ def _adf_via_spark_sums(spark, made):
     rows = [(k, start + dt.timedelta(days=i), float(v)) for k, xs in made.items() for i, v in enumerate(xs)]
     grams = {}
     for r in adf_gram(spark.createDataFrame(rows, "k string, d date, v double"), "k", "d", "v").collect():
-        size = int(round(len(r.gram) ** 0.5))
-        grams.setdefault(r.k, ({}, r.max_lag))[0][r.lag] = (r.rows, np.array(r.gram).reshape(size, size))
-    return {k: M.adf_from_gram(g, max_lag) for k, (g, max_lag) in grams.items()}
+        size = int(round(((8 * len(r.gram) + 1) ** 0.5 - 1) / 2))
+        grams.setdefault(r.k, ({}, r.max_lag))[0][r.bucket] = (r.rows, M.upper_to_full(r.gram, size))
+    return {k: M.adf_from_buckets(g, max_lag) for k, (g, max_lag) in grams.items()}
 
 
 def test_adf_from_spark_sums_equals_direct_test(spark, sf_mid):
