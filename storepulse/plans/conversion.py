@@ -93,8 +93,13 @@ def store_development_from(rates: DataFrame, year: int = 2024, week: int = 16,
 
 
 def store_development(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per shop, ISO week 16 of 2024 against weeks 1-15 and January-March."""
-    return store_development_from(conversion_rates(*_inputs(spark, tables_dir)))
+    """Per shop, ISO week 16 of 2024 against weeks 1-15 and January-March.
+
+    The rates (one row per shop and period) feed four branches; they are
+    checkpointed once so the branches do not each recompute receipts and
+    footfall.
+    """
+    return store_development_from(sinks.checkpointed(conversion_rates(*_inputs(spark, tables_dir))))
 
 
 def hourly_transactions(receipts: DataFrame) -> DataFrame:
@@ -126,8 +131,9 @@ def conversion_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     receipts = read_table(spark, tables_dir, "receipts")
     footfall, counters, shops = (read_table(spark, tables_dir, n)
                                  for n in ("footfall", "shop_counters", "shops"))
-    tx = hourly_transactions(receipts)
-    vis = hourly_visitors(footfall, counters, shops)
+    # Each side is read twice (covered days, hour sums): checkpointed once.
+    tx = sinks.checkpointed(hourly_transactions(receipts))
+    vis = sinks.checkpointed(hourly_visitors(footfall, counters, shops))
     days = (tx.select("shop_id", "date").distinct()
             .join(vis.select("shop_id", "date").distinct(), ["shop_id", "date"]))
     t = (tx.join(days, ["shop_id", "date"], "left_semi").groupBy("shop_id", "hour")
@@ -153,7 +159,7 @@ def weekly_store_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     monday = dt.date.fromisocalendar(year, week, 1)
     days = (monday, monday + dt.timedelta(days=6))
     activity = read_table(spark, tables_dir, "store_activity")
-    dev = store_development_from(conversion_rates(*_inputs(spark, tables_dir)), year=year,
+    dev = store_development_from(sinks.checkpointed(conversion_rates(*_inputs(spark, tables_dir))), year=year,
                                  week=week, month=days[0].month)
     sinks.replace_table(act.store_activity_list_from(activity, days), f"{out_dir}/store_activity_list")
     sinks.replace_table(act.regional_usage_from(activity, days), f"{out_dir}/regional_usage")

@@ -78,6 +78,7 @@ def forecast_sectors(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     kept at or above 0.
     """
     ship_library()
+    series = sinks.checkpointed(series)
     # The horizon starts after the latest date of all sectors: one scalar.
     start = series.agg(F.max("date")).first()[0]
     long = series.select("sector", "date", F.explode(F.array(
@@ -146,7 +147,7 @@ def stacked_rollup(daily: DataFrame, months: int = 4, weeks: int = 8, days: int
 def actuals_with_forecast_fill(spark: SparkSession, tables_dir: str,
                                as_of: dt.date = FILL_AS_OF) -> DataFrame:
     """Daily sector sales, gaps before as_of filled from forecasts, rolled up to month, week, day."""
-    actuals = sector_actuals(read_table(spark, tables_dir, "sector_sales_weekly"))
+    actuals = sinks.checkpointed(sector_actuals(read_table(spark, tables_dir, "sector_sales_weekly")))
     forecast = forecast_sectors(S.fill_daily_gaps(actuals, "sector", "date", ["sales", "basket"], 0.0))
     return stacked_rollup(fill_with_forecast(actuals, forecast, as_of))
 
