@@ -471,3 +471,37 @@ select shop_code, date, traffic, exp(trend + seasonal) - 0.001 as expected, resi
        case when score > 0 then 'high' else 'low' end as direction
 from sc where abs(score) > 3.5
 """
+
+KPSS_TEST_SQL = _SERIES_SQL + """
+, e as (select shop_code, date, traffic - avg(traffic) over (partition by shop_code) as e,
+               row_number() over (partition by shop_code order by date) as t,
+               count(*) over (partition by shop_code) as n
+        from s),
+c as (select *, sum(e) over (partition by shop_code order by date
+                             rows between unbounded preceding and current row) as cs
+      from e),
+l as (select shop_code, any_value(n) as n, floor(3 * sqrt(any_value(n)) / 13)::int as lags,
+             sum(e * e) as ee, sum(cs * cs) as ss
+      from c group by 1),
+g as (select a.shop_code, r.k, sum(a.e * b.e) as gk
+      from c a
+      join l on l.shop_code = a.shop_code
+      join range(1, 64) r(k) on r.k <= l.lags
+      join c b on b.shop_code = a.shop_code and b.t = a.t - r.k
+      group by 1, 2),
+v as (select l.shop_code, l.n, l.lags, l.ss,
+             (l.ee + 2 * coalesce(sum((1 - g.k / (l.lags + 1)) * g.gk), 0)) / l.n as lrv
+      from l left join g on g.shop_code = l.shop_code
+      group by l.shop_code, l.n, l.lags, l.ss, l.ee),
+st as (select shop_code, lags, case when lrv > 0 then ss / (n * n * lrv) end as statistic
+       from v where n >= 20)
+select shop_code, statistic,
+       case when statistic is null then null
+            when statistic <= 0.347 then 0.10
+            when statistic <= 0.463 then 0.10 + (statistic - 0.347) * (0.05 - 0.10) / (0.463 - 0.347)
+            when statistic <= 0.574 then 0.05 + (statistic - 0.463) * (0.025 - 0.05) / (0.574 - 0.463)
+            when statistic <= 0.739 then 0.025 + (statistic - 0.574) * (0.01 - 0.025) / (0.739 - 0.574)
+            else 0.01 end as p_value,
+       lags
+from st
+"""
