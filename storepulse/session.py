@@ -17,18 +17,19 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "storepulse", master: str | None = None,
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE re-plans joins and partition counts at run time: a join side that turns
     out small after its shuffle is broadcast, skewed partitions are split, and
-    tiny partitions are coalesced.  The UI stays off.
+    tiny partitions are coalesced.  The UI stays off.  The shuffle partition
+    count is set only when given (tests, a laptop); under ``spark-submit`` the
+    cluster's own setting stays in force, since builder settings override it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -39,6 +40,8 @@ def build_session(app_name: str = "storepulse", master: str | None = None,
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.showConsoleProgress": "false",
     }
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
