@@ -1,12 +1,10 @@
 """Removal of repeated rows delivered by the feeds.
 
-Feeds deliver a small share of their rows twice.  With so few repeats a
-map-side partial aggregate cannot shrink the data before the shuffle and only
-costs a hash table in every scan task, so rows are first hash-partitioned by
-the repeat key and deduplicated where they land: the partial and the final
-aggregate then both run after the one shuffle, in parallel.  The key is the
-whole row or a receipt id, so no key value is hot: a receipt's copies meet in
-one task, while the rows of a large shop spread over all of them.
+Feeds deliver some rows more than once.  Deduplication is an aggregate with a
+map-side partial step: copies collapse inside each scan task before the
+shuffle, so even a group of copies holding a large share of all rows reaches
+the shuffle as at most one row per task.  The shuffle key is the whole row or
+a receipt id, so the rows of a large shop still spread over all tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +14,4 @@ from pyspark.sql import DataFrame
 
 def drop_repeats(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``df`` with exact repeats kept once, or one row per ``keys`` when its copies are identical."""
-    cols = list(keys) if keys else df.columns
-    spread = df.repartition(*cols)
-    return spread.dropDuplicates(list(keys)) if keys else spread.dropDuplicates()
+    return df.dropDuplicates(list(keys)) if keys else df.dropDuplicates()
