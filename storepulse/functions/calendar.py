@@ -7,6 +7,8 @@ Sunday = 6; names are English.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,7 +72,17 @@ def iso_week_label(d) -> Column:
 
 
 def in_iso_weeks(d, year: int, first_week: int, last_week: int) -> Column:
-    return (iso_year(d) == year) & iso_week(d).between(first_week, last_week)
+    """True for dates (or timestamps) in ISO weeks first..last of ISO year ``year``.
+
+    Written as a plain range from the Monday of the first week to the end of
+    the last week's Sunday, so the filter reaches the Parquet scan and prunes
+    row groups and partitions; a test on the week number of the column
+    could not be pushed down.
+    """
+    lo = dt.date.fromisocalendar(year, first_week, 1)
+    end = dt.date.fromisocalendar(year, last_week, 7) + dt.timedelta(days=1)
+    c = col_(d)
+    return (c >= F.lit(lo)) & (c < F.lit(end))
 
 
 def date_range_rows(start, end) -> Column:

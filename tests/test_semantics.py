@@ -97,3 +97,19 @@ def test_decomposition_recovers_weekly_pattern(spark):
         if r.trend is not None:
             assert r.trend == pytest.approx(0.1 * t, abs=1e-9)
             assert r.residual == pytest.approx(0.0, abs=1e-9)
+
+
+def test_iso_week_range_filter_equals_week_number_test(spark):
+    from pyspark.sql import functions as F
+
+    from storepulse.functions import calendar as cal
+
+    start = dt.date(2019, 12, 1)
+    days = spark.createDataFrame([(start + dt.timedelta(days=i),) for i in range(1700)], "d date")
+    for year, first, last in [(2020, 1, 53), (2021, 1, 2), (2024, 2, 9), (2020, 53, 53)]:
+        by_range = {r.d for r in days.filter(cal.in_iso_weeks("d", year, first, last)).collect()}
+        by_number = {r.d for r in days.filter((cal.iso_year("d") == year)
+                                              & cal.iso_week("d").between(first, last)).collect()}
+        assert by_range == by_number and by_range
+    ts = spark.createDataFrame([(dt.datetime(2024, 3, 3, 23, 59),), (dt.datetime(2024, 3, 4, 0, 0),)], "t timestamp_ntz")
+    assert [r.t.day for r in ts.filter(cal.in_iso_weeks(F.col("t"), 2024, 2, 9)).collect()] == [3]
