@@ -27,3 +27,9 @@ def test_run_writes_the_result(spark, sf_small):
 
 def test_unknown_job_is_refused(spark, sf_small):
     assert cli.main(["run", "no_such_job", "--tables", sf_small, "--out", "unused"], spark=spark) == 2
+
+
+def test_readme_lists_every_job():
+    readme = open(os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "README.md")).read()
+    missing = [name for name in cli.jobs() if f"`{name}`" not in readme]
+    assert not missing
