@@ -10,7 +10,7 @@
 
 Rewritten partitions are first written to a staging folder under the shared
 work folder and copied from there, so a table is never overwritten while it
-is being read.
+is being read; the staging folder is removed once the copy is written.
 """
 
 from __future__ import annotations
@@ -56,6 +56,7 @@ def _rewrite_dates(spark: SparkSession, merged: DataFrame, table_path: str) -> N
     sinks.replace_table(merged, staging, partition_by=["reading_date"])
     staged = spark.read.schema(merged.schema).parquet(staging)
     sinks.replace_partitions(staged, table_path, ["reading_date"])
+    sinks.remove_path(spark, staging)
 
 
 def upsert_readings(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
@@ -93,6 +94,7 @@ def refresh_dashboard(spark: SparkSession, table_path: str, dashboard_path: str,
     staging = fresh_work_path(spark, "staging", "dashboard")
     sinks.replace_table(board, staging)
     sinks.replace_table(spark.read.schema(board.schema).parquet(staging), dashboard_path)
+    sinks.remove_path(spark, staging)
     return spark.read.schema(board.schema).parquet(dashboard_path)
 
 
