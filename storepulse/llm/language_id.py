@@ -80,8 +80,8 @@ class LanguageModel:
             first = np.full(self.width, base)  # a character the language never has is a phrase of its own
             for symbol, to in moves[0].items():
                 first[symbol] = base + to * self.width
-            table[:] = 2 * first + 1
-            for state, onward in enumerate(moves):
+            table[:] = 2 * first + 1  # odd: a new phrase begins; from the start state it always does
+            for state, onward in enumerate(moves[1:], 1):
                 for symbol, to in onward.items():
                     table[state, symbol] = 2 * (base + to * self.width)
             self.roots.append(base)
@@ -120,7 +120,7 @@ class LanguageModel:
         order = np.argsort(-length, kind="stable")
         text, start, length = text[order], (start + ends[:-1][text])[order], length[order]
         state = 2 * np.repeat(np.array(self.roots, np.int32)[:, None], len(text), 1)
-        count = np.ones(state.shape, np.int32)
+        count = np.zeros(state.shape, np.int32)
         active = np.searchsorted(-length, -np.arange(SEGMENT), "left") if len(length) else []
         for step, n in enumerate(active):
             if not n:
