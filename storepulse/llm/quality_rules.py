@@ -121,8 +121,13 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are kept, unchanged; texts are measured twice rather than shuffled."""
+    """The rows of ``docs`` that are kept, unchanged; texts are measured twice rather than shuffled.
+
+    The row number keeps the optimizer from rewriting the filter in terms of the
+    text, which would repeat every measure many times over.
+    """
     narrow = measured(docs.select("text", "lang", "source")).select("lang", "source", *SIGNALS)
     bounds = checkpointed(limits(narrow))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "text", "lang", "source")
-    return judged(measured(rows), bounds).filter("kept").select("_row.*")
+    numbered = measured(rows).withColumn("_nr", F.monotonically_increasing_id())
+    return judged(numbered, bounds).filter("kept and _nr >= 0").select("_row.*")

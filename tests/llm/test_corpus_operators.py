@@ -140,7 +140,9 @@ def test_quality_measures(docs, nothing):
         assert r.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
         assert not (r.kept and r.base_failed)
     assert quality_rules.quality_verdicts(nothing).count() == 0
-    assert quality_rules.drop_low_quality(docs).columns == docs.columns
+    left = quality_rules.drop_low_quality(docs)
+    assert left.columns == docs.columns
+    assert Counter(r.doc_id for r in left.collect()) == Counter(r.doc_id for r in found if r.kept)
 
 
 def test_quality_limits_follow_the_group(spark):
