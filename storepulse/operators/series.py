@@ -166,9 +166,9 @@ def ar_gram(df: DataFrame, key: str, date: str, value: str, p: int) -> DataFrame
 
 
 def adf_max_lag(n):
-    """Schwert's rule floor(12 (n/100)^(1/4)), capped at n/2 - 3 and at least 0 (a Column of n)."""
+    """Schwert's rule floor(12 (n/100)^(1/4)), leaving at least one row of differences (a Column of n)."""
     rule = F.floor(F.lit(12.0) * F.pow(n / F.lit(100.0), F.lit(0.25)))
-    return F.greatest(F.lit(0), F.least(rule, F.floor(n / F.lit(2)) - 3)).cast("int")
+    return F.greatest(F.lit(0), F.least(rule, n - 2)).cast("int")
 
 
 def adf_gram(df: DataFrame, key: Key, date: str, value: str) -> DataFrame:
@@ -188,7 +188,11 @@ def adf_gram(df: DataFrame, key: Key, date: str, value: str) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(date)
     n = df.groupBy(*keys).count()
     k_max = n.agg(F.max(adf_max_lag(F.col("count")))).first()[0] or 0
+    # The t-ratio doesn't depend on a series' level and scale; its sums would lose digits to them.
     x = F.col(value).cast("double")
+    spread = F.stddev_pop(x).over(w_all)
+    df = df.withColumn(value, (x - F.avg(x).over(w_all)) / F.when(spread > 0, spread).otherwise(F.lit(1.0)))
+    x = F.col(value)
     cols = [F.lit(1.0), F.lag(x, 1).over(w)] + [F.lag(x, k).over(w) - F.lag(x, k + 1).over(w)
                                               for k in range(1, k_max + 1)] + [x - F.lag(x, 1).over(w)]
     rows = df.select(*keys, (F.row_number().over(w) - 2).alias("_t"), F.count("*").over(w_all).alias("n"),

@@ -61,15 +61,21 @@ READING_COLUMNS = ["camera_name", "shop_code", "type_counter", "nr_counter", "ip
 
 
 def enriched_readings(footfall: DataFrame, counters: DataFrame, shops: DataFrame) -> DataFrame:
-    """Clean readings in opening hours with counter parts, calendar parts and dimensions."""
-    r = opening_hours(clean_readings(footfall, counters))
+    """Clean readings in opening hours with counter parts, calendar parts and dimensions.
+
+    One row per counter, reading time, count and arrival time; where copies
+    spell the store differently, the first spelling in order stays.
+    """
+    cleaned = drop_excluded(footfall.withColumn("camera_name", no_spaces("camera_name")), counters)
+    r = opening_hours(cleaned.groupBy("camera_name", "reading_ts", "people_in", "received_ts")
+                      .agg(F.min(norm_name("store_name")).alias("store_name"))
+                      .withColumn("shop_code", first_token("camera_name")))
     cam = F.col("camera_name")
     r = r.select(
         cam, F.col("shop_code"),
         token(cam, 2).alias("type_counter"), token(cam, 3).alias("nr_counter"),
         token(cam, 4).alias("ip"),
-        norm_name("store_name").alias("store_name"),
-        "reading_ts", F.to_date("reading_ts").alias("reading_date"),
+        "store_name", "reading_ts", F.to_date("reading_ts").alias("reading_date"),
         F.hour("reading_ts").alias("hour"),
         cal.weekday("reading_ts").alias("weekday"),
         cal.iso_week("reading_ts").alias("iso_week"),
@@ -85,14 +91,14 @@ def enriched_readings(footfall: DataFrame, counters: DataFrame, shops: DataFrame
 def footfall_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean, enriched reading table written partitioned by reading_date.
 
-    Each run rewrites exactly the days it holds (dynamic partition overwrite),
-    so a rerun replaces those days and never appends them twice.
+    The input is the whole feed, so each run replaces the whole table; single
+    days are loaded by the upsert job.
     """
     footfall, counters, shops = (read_table(spark, tables_dir, n)
                                  for n in ("footfall", "shop_counters", "shops"))
     out_path = out_path or work_path(spark, "footfall_readings")
     table = enriched_readings(footfall, counters, shops)
-    sinks.replace_partitions(table, out_path, ["reading_date"])
+    sinks.replace_table(table, out_path, partition_by=["reading_date"])
     return spark.read.schema(table.schema).parquet(out_path).select(*READING_COLUMNS)
 
 

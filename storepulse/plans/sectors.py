@@ -44,11 +44,15 @@ def daily_facts(sheets: DataFrame) -> DataFrame:
 
 
 def sector_sheet_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Daily sales and basket facts per shop and sector, appended idempotently by date."""
+    """Daily sales and basket facts per shop and sector, appended idempotently by date.
+
+    Returns the days of this run; the table keeps those of earlier ones.
+    """
     facts = daily_facts(read_table(spark, tables_dir, "sector_sales_weekly"))
     out_path = out_path or work_path(spark, "sector_daily_facts")
     sinks.replace_partitions(facts, out_path, ["date"])
-    return (spark.read.schema(facts.schema).parquet(out_path)
+    days = facts.select("date").distinct()
+    return (spark.read.schema(facts.schema).parquet(out_path).join(days, "date", "left_semi")
             .select("shop_nr", "sector", "date", "week", "sales", "basket"))
 
 

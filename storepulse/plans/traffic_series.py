@@ -217,26 +217,36 @@ def ar_fit_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.d
     training rows (:func:`storepulse.operators.series.ar_gram`), the last p
     training values and the held-out rows.  Each shop's small solve and its
     recursive forecast then run on those few numbers in a grouped Python
-    worker.  Shops with at most 2p + 1 training days are skipped.
+    worker.  Series are centred and scaled by their training mean and deviation
+    for the fit.  Every held-out date has a row; its forecast is null where a
+    shop has too few training days for p + 1 coefficients.
     """
     ship_library()
     series = shop_series(spark, tables_dir).select(KEY, "date", F.col("traffic").cast("double").alias("x"))
-    train = series.filter(F.col("date") < F.lit(cutoff))
-    gram = S.ar_gram(train, KEY, "date", "x", p).filter(F.col("rows") > p + 1)
+    whole = Window.partitionBy(KEY)
+    spread = F.stddev_pop("x").over(whole)
+    train = (series.filter(F.col("date") < F.lit(cutoff)).withColumn("mean", F.avg("x").over(whole))
+             .withColumn("scale", F.when(spread > 0, spread).otherwise(F.lit(1.0)))
+             .withColumn("x", (F.col("x") - F.col("mean")) / F.col("scale")))
+    gram = S.ar_gram(train, KEY, "date", "x", p).filter(F.col("rows") > p)
     newest = Window.partitionBy(KEY).orderBy(F.col("date").desc())
     last = (train.withColumn("_k", F.row_number().over(newest)).filter(F.col("_k") <= p)
-            .groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("date", "x"))).alias("_last"))
-            .select(KEY, F.col("_last.x").alias("last")))
+            .groupBy(KEY, "mean", "scale").agg(F.sort_array(F.collect_list(F.struct("date", "x"))).alias("_last"))
+            .select(KEY, "mean", "scale", F.col("_last.x").alias("last")))
     held_out = series.filter(F.col("date") >= F.lit(cutoff))
-    rows = held_out.join(gram.join(last, KEY), KEY)
+    rows = held_out.join(gram.join(last, KEY), KEY, "left")
     cols = AR_SCHEMA.fieldNames()
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
+        if pdf["xtx"].iloc[0] is None:
+            return pd.DataFrame({KEY: pdf[KEY], "date": pdf["date"], "actual": pdf["x"].astype("int64"),
+                                 "forecast": None, "rmse": None}, columns=cols)
         xtx = np.array(pdf["xtx"].iloc[0], dtype=float).reshape(p + 1, p + 1)
         beta = np.linalg.lstsq(xtx, np.array(pdf["xty"].iloc[0], dtype=float), rcond=None)[0]
         actual = pdf["x"].to_numpy(dtype=float)
         fc = M.ar_forecast(np.array(pdf["last"].iloc[0], dtype=float), float(beta[0]), beta[1:], len(pdf))
+        fc = fc * pdf["scale"].iloc[0] + pdf["mean"].iloc[0]
         rmse = float(np.sqrt(np.mean((actual - fc) ** 2)))
         return pd.DataFrame({KEY: pdf[KEY].iloc[0], "date": pdf["date"].to_numpy(),
                              "actual": actual.astype("int64"), "forecast": fc, "rmse": rmse}, columns=cols)
@@ -331,8 +341,8 @@ def train_test_rmse(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.d
 # ------------------------------------------------------ seasonal models
 
 SEASONAL_SCHEMA = _schema((KEY, StringType()), ("p", IntegerType()), ("d", IntegerType()),
-                          ("q", IntegerType()), ("P", IntegerType()), ("D", IntegerType()),
-                          ("Q", IntegerType()), ("m", IntegerType()), ("aic", DoubleType()))
+                          ("q", IntegerType()), ("seasonal_p", IntegerType()),
+                          ("seasonal_d", IntegerType()), ("seasonal_q", IntegerType()), ("m", IntegerType()), ("aic", DoubleType()))
 
 
 def _seasonal_fit(x: np.ndarray):
@@ -346,7 +356,7 @@ def seasonal_auto_arima(spark: SparkSession, tables_dir: str) -> DataFrame:
         if fit is None:
             return []
         s = fit["spec"]
-        return [{KEY: key, "p": s.p, "d": s.d, "q": s.q, "P": s.P, "D": s.D, "Q": s.Q, "m": s.m,
+        return [{KEY: key, "p": s.p, "d": s.d, "q": s.q, "seasonal_p": s.P, "seasonal_d": s.D, "seasonal_q": s.Q, "m": s.m,
                  "aic": float(fit["aic"])}]
     return _per_shop(shop_series(spark, tables_dir), fn, SEASONAL_SCHEMA)
 
@@ -358,12 +368,12 @@ FORECAST_SCHEMA = _schema((KEY, StringType()), ("date", DateType()), ("forecast"
 def footfall_forecast_rows(series: DataFrame, run_date: dt.date, steps: int = 7) -> DataFrame:
     def fn(key, dates, x):
         fit = _seasonal_fit(x + 0.001)
-        if fit is None:
-            return []
-        fc = M.arima_forecast(fit, steps)
+        fc = M.arima_forecast(fit, steps) if fit is not None else np.full(steps, np.nan)
+        if not np.all(np.isfinite(fc)):  # no seasonal model fits a series this short or flat: its mean does
+            fc = np.full(steps, float(np.mean(x)))
         last = pd.to_datetime(dates[-1]).date()
         return [{KEY: key, "date": last + dt.timedelta(days=i + 1),
-                 "forecast": int(max(float(v), 0.0)) if np.isfinite(v) else 0, "run_date": run_date}
+                 "forecast": int(max(float(v), 0.0)), "run_date": run_date}
                 for i, v in enumerate(fc)]
     return _per_shop(series, fn, FORECAST_SCHEMA)
 

@@ -48,7 +48,7 @@ def weekly_sheet_ingest(spark: SparkSession, tables_dir: str, out_path: str | No
     """Weekly fact table written partitioned by shop_code."""
     facts = _sheets(spark, tables_dir)
     out_path = out_path or work_path(spark, "weekly_facts")
-    sinks.replace_partitions(facts, out_path, ["shop_code"])
+    sinks.replace_table(facts, out_path, partition_by=["shop_code"])
     return spark.read.schema(facts.schema).parquet(out_path).select(*WEEKLY_COLUMNS)
 
 

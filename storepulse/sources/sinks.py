@@ -29,7 +29,10 @@ from storepulse.session import checkpoint_root, fresh_work_path
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite").format(fmt)
+    """Replace the whole table, partitions without new rows included."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -97,7 +100,8 @@ def export_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "cs
     for k in keys:
         out = out.withColumn(f"{k}_part", safe_name(F.col(k)))
     parts = [f"{k}_part" for k in keys]
-    writer = out.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts)
+    writer = (out.hint("rebalance", *parts).write.mode("overwrite")
+              .option("partitionOverwriteMode", "static").partitionBy(*parts))
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:

@@ -4,9 +4,9 @@ Readings arrive as files in a landing folder, in arrival order.  Event time is
 the reading time; the watermark trails the greatest reading time seen, and a
 window is emitted once the watermark passes its end (append mode), so every
 emitted total is final.  Readings that arrive after the watermark passed
-their window are dropped by the aggregation and counted in the query
-progress.  Exact repeats are removed with a deduplication keyed by the event
-time, so its state is evicted behind the watermark as well.
+their window are dropped and counted in the query progress.  Exact repeats are
+removed within their window, so a late reading still counts while its window is
+open, and the state of a window goes when the watermark passes its end.
 
 The sink is a Parquet folder with a checkpoint in the shared folder; a
 restarted query resumes from the checkpoint and the file sink's commit log
@@ -41,16 +41,17 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
-def _prepared(stream: DataFrame, watermark: str) -> DataFrame:
+def _prepared(stream: DataFrame, watermark: str, size: str) -> DataFrame:
     s = (stream.withColumn("camera_name", no_spaces("camera_name"))
          .withColumn("event_ts", F.col("reading_ts").cast("timestamp"))
-         .withWatermark("event_ts", watermark))
-    return (s.dropDuplicates([*FEED_COLUMNS, "event_ts"])
+         .withWatermark("event_ts", watermark)
+         .select(*FEED_COLUMNS, F.window("event_ts", size).alias("w")))
+    return (s.dropDuplicates([*FEED_COLUMNS, "w"])
             .withColumn("shop_code", first_token("camera_name")))
 
 
-def _windowed(df: DataFrame, keys: list[str], size: str) -> DataFrame:
-    agg = df.groupBy(F.window("event_ts", size).alias("w"), *keys).agg(
+def _windowed(df: DataFrame, keys: list[str]) -> DataFrame:
+    agg = df.groupBy("w", *keys).agg(
         F.coalesce(F.sum("people_in"), F.lit(0)).cast("long").alias("people_in"))
     return agg.select(*keys, F.col("w.start").cast(TimestampNTZType()).alias("window_start"),
                       F.col("w.end").cast(TimestampNTZType()).alias("window_end"), "people_in")
@@ -58,12 +59,12 @@ def _windowed(df: DataFrame, keys: list[str], size: str) -> DataFrame:
 
 def daily_counter_totals(stream: DataFrame, watermark: str = "1 day") -> DataFrame:
     """Closed daily windows per shop and counter."""
-    return _windowed(_prepared(stream, watermark), ["shop_code", "camera_name"], "1 day")
+    return _windowed(_prepared(stream, watermark, "1 day"), ["shop_code", "camera_name"])
 
 
 def hourly_shop_totals(stream: DataFrame, watermark: str = "2 hours") -> DataFrame:
     """Closed hourly windows per shop."""
-    return _windowed(_prepared(stream, watermark), ["shop_code"], "1 hour")
+    return _windowed(_prepared(stream, watermark, "1 hour"), ["shop_code"])
 
 
 @dataclass
