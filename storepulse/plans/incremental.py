@@ -19,7 +19,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from storepulse.functions.clean import no_spaces
 from storepulse.plans.footfall import clean_readings, dashboard_from_readings, opening_hours
@@ -33,10 +32,9 @@ UPSERT_COLUMNS = ["camera_name", "reading_ts", "store_name", "store_tags", "coun
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
+    if sinks.path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -65,8 +63,9 @@ def upsert_readings(spark: SparkSession, table_path: str, batch: DataFrame) -> D
                 .withColumn("reading_date", F.to_date("reading_ts")))
     schema = incoming.select(*UPSERT_COLUMNS, "reading_date").schema
     current = _read_or_empty(spark, table_path, schema)
-    dates = incoming.select("reading_date").distinct()
-    touched = current.join(dates, "reading_date", "left_semi")
+    # The batch's dates, a few days, select the partitions of the table that are read.
+    dates = [r.reading_date for r in incoming.filter("reading_date is not null").select("reading_date").distinct().collect()]
+    touched = current.filter(F.col("reading_date").isin(dates) | F.col("reading_date").isNull())
     merged = (latest_per_key(touched.select(*UPSERT_COLUMNS).unionByName(incoming.select(*UPSERT_COLUMNS)))
               .withColumn("reading_date", F.to_date("reading_ts")))
     _rewrite_dates(spark, merged.select(*UPSERT_COLUMNS, "reading_date"), table_path)

@@ -9,16 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from storepulse.functions import calendar as cal
-from storepulse.operators import models as M
+from storepulse.operators import arima as A
 from storepulse.operators import series as S
-from storepulse.session import ship_library, work_path
+from storepulse.session import work_path
 from storepulse.sources import sinks
 from storepulse.sources.tables import WEEKDAYS, read_table
 
@@ -76,42 +74,23 @@ FORECAST_SCHEMA = StructType([StructField("sector", StringType()), StructField("
 def forecast_sectors(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """Seasonal ARIMA on ln(x + 1) per sector and measure; dates follow the latest date of all sectors.
 
-    The differencing order comes from the KPSS test (at most 2); the seasonal
-    difference is taken when three full periods are available; the remaining
-    orders are chosen stepwise by AIC.  Forecasts are exp(f) - 1, rounded and
-    kept at or above 0.
+    Each series is differenced by week, with and without a difference by day;
+    the fit with the lower AIC is used, unless its forecasts are too large to
+    undo the logarithm.  Values are exp(forecast) - 1, rounded, at least 0.
     """
-    ship_library()
     series = sinks.checkpointed(series)
     # The horizon starts after the latest date of all sectors: one scalar.
-    start = series.agg(F.max("date")).first()[0]
-    long = series.select("sector", "date", F.explode(F.array(
-        F.struct(F.lit("sales").alias("measure"), F.col("sales").alias("value")),
-        F.struct(F.lit("basket").alias("measure"), F.col("basket").alias("value")))).alias("m"))
-    long = long.select("sector", "date", F.col("m.measure").alias("measure"), F.col("m.value").alias("value"))
-    schema = StructType([StructField("sector", StringType()), StructField("measure", StringType()),
-                         StructField("date", DateType()), StructField("value", DoubleType())])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        y = np.log(np.maximum(pdf["value"].to_numpy(dtype=float), 0.0) + 1.0)
-        d = min(M.differencing_order(y, max_d=2)["d_kpss"], 2) if len(y) >= 20 else 1
-        seasonal_d = 1 if len(y) >= 3 * 7 + d + 8 else 0
-        best = M.stepwise_search(y, d=d, D=seasonal_d, m=7)
-        end = pd.to_datetime(pdf["date"].iloc[-1]).date()
-        ahead = (start - end).days + days
-        if best is None:
-            path = np.full(ahead, y[-1])
-        else:
-            path = M.arima_forecast(best, ahead)
-        values = np.clip(np.round(np.expm1(np.clip(path[-days:], -50, 50))), 0, None)
-        values = np.where(np.isfinite(values), values, 0.0)
-        return pd.DataFrame({"sector": pdf["sector"].iloc[0], "measure": pdf["measure"].iloc[0],
-                             "date": [start + dt.timedelta(days=i + 1) for i in range(days)],
-                             "value": values})
-
-    fc = M.spread_groups(long, ["sector", "measure"]).groupBy("sector", "measure").applyInPandas(fit, schema)
-    return (fc.groupBy("sector", "date").pivot("measure", ["sales", "basket"]).agg(F.first("value"))
+    start = F.lit(series.agg(F.max("date")).first()[0]).cast("date")
+    logs = series.unpivot(["sector", "date"], ["sales", "basket"], "measure", "value").withColumn(
+        "value", F.log1p(F.greatest("value", F.lit(0.0))))
+    keys = ["sector", "measure"]
+    fits = A.fitted(logs, keys, "date", "value", F.datediff(start, F.col("last")) + days,
+                    differencing=((0, 1), (1, 1)))
+    usable = fits.filter(F.forall("forecast", lambda v: F.exp(v) < F.lit(float("inf"))))
+    best = usable.groupBy(*keys).agg(F.min(F.struct("aic", "d", "last", "forecast")).alias("b")).select(*keys, "b.*")
+    ahead = A.forecast_days(best).filter(F.col("date") > start).withColumn(
+        "value", F.greatest(F.round(F.expm1("forecast")), F.lit(0.0)))
+    return (ahead.groupBy("sector", "date").pivot("measure", ["sales", "basket"]).agg(F.first("value"))
             .select("sector", "date", "sales", F.col("basket").alias("baskets")))
 
 

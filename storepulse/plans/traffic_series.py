@@ -2,15 +2,14 @@
 
 The series of a shop is its daily visitor total from 'in' counters in opening
 hours, with every date from its first to its last reading date (missing dates
-0).  Closed-form statistics run as Spark window queries over all shops at
-once.  Model fits run in grouped Python workers, one group per shop, or one
-group per (shop, order) where a grid of orders is tried so that the fits of
-one shop spread over many tasks.
+0).  Statistics and the sums behind every test and model are Spark window
+queries over all shops at once; Python only solves the small systems they give.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -20,9 +19,9 @@ from pyspark.sql.types import (
     DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
+from storepulse.operators import arima as A
 from storepulse.operators import models as M
 from storepulse.operators import series as S
-from storepulse.operators.models import spread_groups
 from storepulse.plans.footfall import daily_traffic
 from storepulse.session import ship_library, work_path
 from storepulse.sources import sinks
@@ -47,20 +46,6 @@ def _schema(*fields) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
-def _per_shop(series: DataFrame, fn, schema: StructType) -> DataFrame:
-    """Run ``fn(shop_code, dates, values) -> list[dict]`` once per shop."""
-    ship_library()
-    cols = [f.name for f in schema.fields]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        rows = fn(pdf[KEY].iloc[0], pdf["date"].to_numpy(), pdf["value"].to_numpy(dtype=float))
-        return pd.DataFrame(rows, columns=cols)
-
-    rows = series.select(KEY, "date", F.col("traffic").cast("double").alias("value"))
-    return spread_groups(rows, [KEY]).groupBy(KEY).applyInPandas(run, schema)
-
-
 # ------------------------------------------------------------ statistics
 
 def autocorrelation(spark: SparkSession, tables_dir: str, max_lag: int = 20) -> DataFrame:
@@ -175,8 +160,7 @@ def differencing_order(spark: SparkSession, tables_dir: str, alpha: float = 0.05
     (KPSS p >= alpha); max_d when none does.  All orders of all shops are
     tested at once: the differenced series form one table keyed by (shop, d),
     KPSS runs as window aggregates, and ADF's per-order cross products come
-    from Spark with only the small solves in Python.  Orders leaving fewer
-    than 8 points are not tested.
+    from Spark with only the small solves in Python.
     """
     return differencing_order_from(shop_series(spark, tables_dir), alpha, max_d)
 
@@ -187,14 +171,14 @@ def differencing_order_from(series: DataFrame, alpha: float = 0.05, max_d: int =
     sizes = series.groupBy(KEY).count().filter(F.col("count") >= MIN_POINTS).select(KEY)
     diffs = sinks.checkpointed(S.differences(series.join(sizes, KEY, "left_semi"), KEY, "date", "traffic", max_d))
     keys = [KEY, "d"]
-    kpss = S.kpss_level(diffs, keys, "date", "v").filter(F.col("n") >= 8).select(
+    kpss = S.kpss_level(diffs, keys, "date", "v").select(
         *keys, F.col("p_value").alias("kpss_p"))
 
     def adf_p(pdf: pd.DataFrame) -> pd.DataFrame:
         p = M.adf_from_buckets(_buckets(pdf), int(pdf["max_lag"].iloc[0]))["p_value"]
         return pd.DataFrame({KEY: [pdf[KEY].iloc[0]], "d": [int(pdf["d"].iloc[0])], "adf_p": [p]})
 
-    grams = S.adf_gram(diffs, keys, "date", "v").filter(F.col("n") >= 8)
+    grams = S.adf_gram(diffs, keys, "date", "v")
     adf = M.spread_groups(grams, keys).groupBy(*keys).applyInPandas(adf_p, ADF_P_SCHEMA)
     tested = kpss.join(adf, keys, "full_outer")
     first = (lambda cond: F.coalesce(F.min(F.when(cond, F.col("d"))), F.lit(max_d)).cast("int"))
@@ -254,111 +238,44 @@ def ar_fit_forecast(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.d
     return M.spread_groups(rows, [KEY]).groupBy(KEY).applyInPandas(fit, AR_SCHEMA)
 
 
-ARIMA_SCHEMA = _schema((KEY, StringType()), ("step", IntegerType()), ("date", DateType()),
-                       ("forecast", DoubleType()))
-
-
 def arima_fit_forecast(spark: SparkSession, tables_dir: str, order=(2, 1, 2), steps: int = 14) -> DataFrame:
     """ARIMA(2,1,2) per shop on the whole series, forecast 14 days ahead."""
-    def fn(key, dates, x):
-        fit = M.arima_fit(x, M.ArimaSpec(*order))
-        if fit is None:
-            return []
-        fc = M.arima_forecast(fit, steps)
-        if not np.all(np.isfinite(fc)):
-            return []
-        last = pd.to_datetime(dates[-1]).date()
-        return [{KEY: key, "step": i + 1, "date": last + dt.timedelta(days=i + 1), "forecast": float(v)}
-                for i, v in enumerate(fc)]
-    return _per_shop(shop_series(spark, tables_dir), fn, ARIMA_SCHEMA)
-
-
-def _orders_column(orders: list[tuple[int, int, int]]):
-    return F.explode(F.array(*[F.struct(F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(q).alias("q"))
-                               for p, d, q in orders]))
-
-
-def _per_shop_order(series: DataFrame, orders, fn, schema: StructType) -> DataFrame:
-    """Run ``fn(shop, (p, d, q), dates, values)`` once per shop and order, each its own group."""
-    ship_library()
-    cols = [f.name for f in schema.fields]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        o = (int(pdf["p"].iloc[0]), int(pdf["d"].iloc[0]), int(pdf["q"].iloc[0]))
-        rows = fn(pdf[KEY].iloc[0], o, pdf["date"].to_numpy(), pdf["value"].to_numpy(dtype=float))
-        return pd.DataFrame(rows, columns=cols)
-
-    rows = series.select(KEY, "date", F.col("traffic").cast("double").alias("value"),
-                         _orders_column(orders).alias("o")).select(KEY, "date", "value", "o.*")
-    return spread_groups(rows, [KEY, "p", "d", "q"]).groupBy(KEY, "p", "d", "q").applyInPandas(run, schema)
-
-
-GRID_SCHEMA = _schema((KEY, StringType()), ("p", IntegerType()), ("d", IntegerType()),
-                      ("q", IntegerType()), ("aic", DoubleType()))
+    fits = A.fitted(shop_series(spark, tables_dir), [KEY], "date", "traffic", F.lit(steps), [order])
+    return A.forecast_days(fits).select(KEY, "step", "date", "forecast")
 
 
 def arima_order_grid(spark: SparkSession, tables_dir: str, max_order: int = 2) -> DataFrame:
     """Per shop, the (p, d, q) in 0..2 with the lowest AIC; failed fits are skipped."""
-    orders = [(p, d, q) for p in range(max_order + 1) for d in range(max_order + 1)
-              for q in range(max_order + 1)]
-
-    def fn(key, o, _dates, x):
-        fit = M.arima_fit(x, M.ArimaSpec(*o))
-        if fit is None or not np.isfinite(fit["aic"]):
-            return []
-        return [{KEY: key, "p": o[0], "d": o[1], "q": o[2], "aic": float(fit["aic"])}]
-
-    fits = _per_shop_order(shop_series(spark, tables_dir), orders, fn, GRID_SCHEMA)
-    best = fits.groupBy(KEY).agg(F.min_by(F.struct("p", "d", "q", "aic"), F.col("aic")).alias("b"))
+    orders = list(product(range(max_order + 1), repeat=3))
+    fits = A.fitted(shop_series(spark, tables_dir), [KEY], "date", "traffic", F.lit(0), orders)
+    best = fits.groupBy(KEY).agg(F.min(F.struct("aic", "p", "d", "q")).alias("b"))
     return best.select(KEY, "b.p", "b.d", "b.q", "b.aic")
 
 
-RMSE_SCHEMA = _schema((KEY, StringType()), ("p", IntegerType()), ("d", IntegerType()),
-                      ("q", IntegerType()), ("rmse", DoubleType()), ("test_days", IntegerType()))
-
-
 def train_test_rmse(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2024, 6, 1),
                     orders=((2, 1, 2), (4, 1, 0))) -> DataFrame:
     """Per shop and order, RMSE of forecasts over the dates from the cutoff on."""
-    def fn(key, o, dates, x):
-        dates = pd.to_datetime(dates).date
-        train = np.array([v for d, v in zip(dates, x) if d < cutoff])
-        test = np.array([v for d, v in zip(dates, x) if d >= cutoff])
-        if len(test) == 0:
-            return []
-        fit = M.arima_fit(train, M.ArimaSpec(*o))
-        if fit is None:
-            return []
-        fc = M.arima_forecast(fit, len(test))
-        if not np.all(np.isfinite(fc)):
-            return []
-        return [{KEY: key, "p": o[0], "d": o[1], "q": o[2],
-                 "rmse": float(np.sqrt(np.mean((test - fc) ** 2))), "test_days": len(test)}]
-    return _per_shop_order(shop_series(spark, tables_dir), list(orders), fn, RMSE_SCHEMA)
+    series = shop_series(spark, tables_dir)
+    end = F.lit(series.agg(F.max("date")).first()[0]).cast("date")
+    fits = A.fitted(series.filter(F.col("date") < F.lit(cutoff)), [KEY], "date", "traffic",
+                    F.datediff(end, F.col("last")), orders)
+    held_out = series.filter(F.col("date") >= F.lit(cutoff))
+    return (A.forecast_days(fits).join(held_out, [KEY, "date"]).groupBy(KEY, "p", "d", "q")
+            .agg(F.sqrt(F.avg(F.pow(F.col("traffic") - F.col("forecast"), 2))).alias("rmse"),
+                 F.count("*").cast("int").alias("test_days")))
 
 
 # ------------------------------------------------------ seasonal models
 
-SEASONAL_SCHEMA = _schema((KEY, StringType()), ("p", IntegerType()), ("d", IntegerType()),
-                          ("q", IntegerType()), ("seasonal_p", IntegerType()),
-                          ("seasonal_d", IntegerType()), ("seasonal_q", IntegerType()), ("m", IntegerType()), ("aic", DoubleType()))
-
-
-def _seasonal_fit(x: np.ndarray):
-    return M.stepwise_search(x, d=1, D=1, m=7, max_p=5, max_q=5, start=(1, 1, 0, 1))
+def seasonal_fits(series: DataFrame, steps: int) -> DataFrame:
+    """Per shop, a seasonal ARIMA of daily traffic (shifted off zero), differenced once by day and once by week."""
+    return A.fitted(series.withColumn("traffic", F.col("traffic") + 0.001), [KEY], "date", "traffic", F.lit(steps))
 
 
 def seasonal_auto_arima(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shop, seasonal ARIMA orders (m 7, d 1, D 1) chosen stepwise by AIC."""
-    def fn(key, _dates, x):
-        fit = _seasonal_fit(x + 0.001)
-        if fit is None:
-            return []
-        s = fit["spec"]
-        return [{KEY: key, "p": s.p, "d": s.d, "q": s.q, "seasonal_p": s.P, "seasonal_d": s.D, "seasonal_q": s.Q, "m": s.m,
-                 "aic": float(fit["aic"])}]
-    return _per_shop(shop_series(spark, tables_dir), fn, SEASONAL_SCHEMA)
+    return seasonal_fits(shop_series(spark, tables_dir), 0).select(
+        KEY, "p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q", F.lit(A.PERIOD).alias("m"), "aic")
 
 
 FORECAST_SCHEMA = _schema((KEY, StringType()), ("date", DateType()), ("forecast", LongType()),
@@ -366,16 +283,9 @@ FORECAST_SCHEMA = _schema((KEY, StringType()), ("date", DateType()), ("forecast"
 
 
 def footfall_forecast_rows(series: DataFrame, run_date: dt.date, steps: int = 7) -> DataFrame:
-    def fn(key, dates, x):
-        fit = _seasonal_fit(x + 0.001)
-        fc = M.arima_forecast(fit, steps) if fit is not None else np.full(steps, np.nan)
-        if not np.all(np.isfinite(fc)):  # no seasonal model fits a series this short or flat: its mean does
-            fc = np.full(steps, float(np.mean(x)))
-        last = pd.to_datetime(dates[-1]).date()
-        return [{KEY: key, "date": last + dt.timedelta(days=i + 1),
-                 "forecast": int(max(float(v), 0.0)), "run_date": run_date}
-                for i, v in enumerate(fc)]
-    return _per_shop(series, fn, FORECAST_SCHEMA)
+    """The next ``steps`` days of every shop in ``series``, whole visitors."""
+    return A.forecast_days(seasonal_fits(series, steps)).select(
+        KEY, "date", F.greatest("forecast", F.lit(0.0)).cast("long").alias("forecast"), F.lit(run_date).alias("run_date"))
 
 
 def footfall_forecast(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2024, 7, 1),

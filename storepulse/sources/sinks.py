@@ -108,11 +108,21 @@ def export_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "cs
         writer.format(fmt).save(path)
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of the path's scheme (local, HDFS, object store), and the path on it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, hpath = _on_file_system(spark, path)
+    return files.exists(hpath)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder through the Hadoop file system of its scheme (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    """Delete a folder that the same run made."""
+    files, hpath = _on_file_system(spark, path)
+    files.delete(hpath, True)
 
 
 class Scratch:

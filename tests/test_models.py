@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import direct_series as direct
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from storepulse.operators import arima
 from storepulse.operators import models as M
 
 
@@ -18,31 +23,44 @@ def _ar1(n, phi, seed):
 
 
 def test_ar1_recovered():
-    _, phi = M.ar_fit(_ar1(2000, 0.6, 7), 1)
+    _, phi = direct.ar_fit(_ar1(2000, 0.6, 7), 1)
     assert phi[0] == pytest.approx(0.6, abs=0.05)
 
 
-def test_arma11_recovered():
+def _fits(spark, made, steps=0, **how):
+    """Fits of made-up series, by name."""
+    rows = [(k, dt.date(2015, 1, 1) + dt.timedelta(days=i), float(v)) for k, xs in made.items() for i, v in enumerate(xs)]
+    df = spark.createDataFrame(rows, "k string, day date, v double")
+    return {r.k: r for r in arima.fitted(df, ["k"], "day", "v", F.lit(steps), **how).collect()}
+
+
+def test_arma_weights_follow_from_lag_sums(spark):
     rng = np.random.default_rng(3)
     e = rng.normal(size=3000)
     x = np.zeros(3000)
     for t in range(1, 3000):
         x[t] = 0.5 * x[t - 1] + e[t] + 0.4 * e[t - 1]
-    fit = M.arima_fit(x, M.ArimaSpec(1, 0, 1))
-    assert fit["params"][0] == pytest.approx(0.5, abs=0.07)
-    assert fit["params"][1] == pytest.approx(0.4, abs=0.07)
+    rows = [("a", dt.date(2015, 1, 1) + dt.timedelta(days=i), float(v) + 1e6) for i, v in enumerate(x)]
+    sums = arima.lag_sums(spark.createDataFrame(rows, "k string, day date, v double"), ["k"], "day", "v", [(0, 0)]).first()
+    centred = x - x.mean()
+    assert sums.covariances[:3] == pytest.approx([centred[k:] @ centred[:3000 - k] / 3000 for k in range(3)], rel=1e-6)
+    fit = arima.fitter(np.array(sums.covariances), 3000)((1, 1, 0, 0))
+    assert fit.ar[1] == pytest.approx(0.5, abs=0.07) and fit.ma[1] == pytest.approx(0.4, abs=0.07)
+    # One step ahead: the past value and the last innovation, weighted.
+    ahead = _fits(spark, {"a": x}, 1, orders=[(1, 0, 1)])["a"].forecast
+    assert ahead[0] == pytest.approx(0.5 * x[-1] + 0.4 * e[-1], abs=0.3)
 
 
 def test_unit_root_tests():
     rng = np.random.default_rng(11)
     walk = np.cumsum(rng.normal(size=500))
     noise = rng.normal(size=500)
-    assert M.adf(walk)["p_value"] > 0.05
-    assert M.adf(noise)["p_value"] < 0.05
-    assert M.kpss(walk)["p_value"] < 0.05
-    assert M.kpss(noise)["p_value"] >= 0.05
-    assert M.differencing_order(walk)["d"] == 1
-    assert M.differencing_order(noise)["d"] == 0
+    assert direct.adf(walk)["p_value"] > 0.05
+    assert direct.adf(noise)["p_value"] < 0.05
+    assert direct.kpss(walk)["p_value"] < 0.05
+    assert direct.kpss(noise)["p_value"] >= 0.05
+    assert direct.differencing_order(walk)["d"] == 1
+    assert direct.differencing_order(noise)["d"] == 0
 
 
 def test_adf_pvalue_near_critical_value():
@@ -51,24 +69,30 @@ def test_adf_pvalue_near_critical_value():
     assert M.adf_critical(10 ** 9)["5%"] == pytest.approx(-2.86154, abs=1e-6)
 
 
-def test_seasonal_forecast_has_horizon_and_is_finite():
-    rng = np.random.default_rng(5)
-    t = np.arange(182)
-    y = 100 + 10 * np.sin(2 * np.pi * t / 7) + rng.normal(size=182) * 3
-    fit = M.stepwise_search(y, d=1, D=1, m=7)
-    fc = M.arima_forecast(fit, 7)
-    assert len(fc) == 7 and np.all(np.isfinite(fc))
-    assert np.abs(fc - (100 + 10 * np.sin(2 * np.pi * np.arange(182, 189) / 7))).max() < 15
+def test_seasonal_search_continues_the_week_and_ignores_level_and_scale(spark):
+    t = np.arange(189)
+    week = 100 + 10 * np.sin(2 * np.pi * t / 7)
+    y = week[:182] + np.random.default_rng(5).normal(size=182) * 3
+    found = _fits(spark, {"plain": y, "moved": 1e7 + 1000 * y}, 7)
+    assert np.abs(np.array(found["plain"].forecast) - week[182:]).max() < 10
+    assert found["moved"].forecast == pytest.approx([1e7 + 1000 * v for v in found["plain"].forecast], rel=1e-6)
+    names = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q")
+    assert [found["plain"][n] for n in names] == [found["moved"][n] for n in names]
+
+
+def test_series_of_every_length_have_forecasts(spark):
+    made = {str(n): 50 + np.arange(n) % 7 for n in (1, 2, 5, 8, 9, 15, 30)} | {"flat": np.full(40, 3.0)}
+    found = _fits(spark, made, 7)
+    assert found.keys() == made.keys()
+    assert all(len(r.forecast) == 7 and np.isfinite(r.forecast).all() for r in found.values())
+    assert found["1"].forecast == pytest.approx([50.0] * 7) and found["flat"].forecast == pytest.approx([3.0] * 7)
+    assert found["30"].forecast == pytest.approx([50 + (30 + i) % 7 for i in range(7)])
 
 
-def test_integrate_inverts_differencing():
-    x = np.cumsum(np.arange(40, dtype=float)) + np.tile(np.arange(7.0), 6)[:40]
-    future = np.arange(40, 45, dtype=float)
-    full = np.concatenate([x, np.cumsum(future) + x[-1] * 0])
-    w_full = M.difference(full, 1, 1, 7)
-    w = M.difference(x, 1, 1, 7)
-    back = M.integrate(x, w_full[len(w):], 1, 1, 7)
-    assert back == pytest.approx(full[len(x):])
+def test_lag_weights_difference_a_series():
+    x = np.random.default_rng(1).normal(size=40)
+    want = np.diff(x[7:] - x[:-7])
+    assert np.convolve(x, arima.lag_weights(1, 1), "valid") == pytest.approx(want)
 
 
 def test_kpss_window_query_equals_direct_computation(spark, sf_mid):
@@ -85,7 +109,7 @@ def test_kpss_window_query_equals_direct_computation(spark, sf_mid):
     got = {r.k: r for r in kpss_level(spark.createDataFrame(rows, "k string, d date, v double"),
                                       "k", "d", "v").collect()}
     for k, xs in made.items():
-        want = M.kpss(xs)
+        want = direct.kpss(xs)
         assert got[k].lags == want["lags"]
         if np.isfinite(want["statistic"]):
             assert got[k].statistic == pytest.approx(want["statistic"], rel=1e-9)
@@ -98,7 +122,7 @@ def test_kpss_window_query_equals_direct_computation(spark, sf_mid):
     for r in series.orderBy(KEY, "date").collect():
         shops.setdefault(r[KEY], []).append(float(r.traffic))
     for r in kpss_level(series, KEY, "date", "traffic").collect():
-        assert r.statistic == pytest.approx(M.kpss(np.array(shops[r[KEY]]))["statistic"], rel=1e-9)
+        assert r.statistic == pytest.approx(direct.kpss(np.array(shops[r[KEY]]))["statistic"], rel=1e-9)
 
 
 def test_ar_forecast_from_spark_sums_equals_direct_fit(spark, sf_mid):
@@ -117,7 +141,7 @@ def test_ar_forecast_from_spark_sums_equals_direct_fit(spark, sf_mid):
         test = [(d, v) for d, v in pts if d >= cutoff]
         if not test or len(train) <= 2 * p + 1:
             continue
-        const, phi = M.ar_fit(train, p)
+        const, phi = direct.ar_fit(train, p)
         fc = M.ar_forecast(train, const, phi, len(test))
         rmse = float(np.sqrt(np.mean((np.array([v for _, v in test]) - fc) ** 2)))
         for (d, v), f in zip(test, fc):
@@ -151,7 +175,7 @@ def test_adf_from_spark_sums_equals_direct_test(spark, sf_mid):
             "ar": _ar1(120, 0.7, 9), "short": rng.normal(size=21), "flat": np.full(30, 7.0)}
     got = _adf_via_spark_sums(spark, made)
     for k, xs in made.items():
-        want = M.adf(xs)
+        want = direct.adf(xs)
         assert (got[k]["lags"], got[k]["nobs"]) == (want["lags"], want["nobs"]), k
         for field in ("statistic", "p_value", "crit_1", "crit_5", "crit_10"):
             if np.isfinite(want[field]):
@@ -165,7 +189,7 @@ def test_adf_from_spark_sums_equals_direct_test(spark, sf_mid):
     rows = adf_test(spark, sf_mid).collect()
     assert {r[KEY] for r in rows} == {k for k, v in series.items() if len(v) >= 20}
     for r in rows:
-        want = M.adf(np.array(series[r[KEY]]))
+        want = direct.adf(np.array(series[r[KEY]]))
         assert (r.lags, r.nobs) == (want["lags"], want["nobs"])
         assert r.statistic == pytest.approx(want["statistic"], rel=1e-6)
 
@@ -183,11 +207,11 @@ def test_differencing_order_over_all_orders_at_once_equals_loop(spark, sf_mid):
     rows = [(k, start + dt.timedelta(days=i), float(v)) for k, xs in made.items() for i, v in enumerate(xs)]
     df = spark.createDataFrame(rows, f"{KEY} string, date date, traffic double")
     got = {r[KEY]: (r.d_adf, r.d_kpss, r.d) for r in differencing_order_from(df).collect()}
-    want = {k: tuple(M.differencing_order(xs).values()) for k, xs in made.items() if len(xs) >= 20}
+    want = {k: tuple(direct.differencing_order(xs).values()) for k, xs in made.items() if len(xs) >= 20}
     assert got == want
 
     series = {}
     for r in shop_series(spark, sf_mid).orderBy(KEY, "date").collect():
         series.setdefault(r[KEY], []).append(float(r.traffic))
     got = {r[KEY]: (r.d_adf, r.d_kpss, r.d) for r in differencing_order_from(shop_series(spark, sf_mid)).collect()}
-    assert got == {k: tuple(M.differencing_order(np.array(v)).values()) for k, v in series.items() if len(v) >= 20}
+    assert got == {k: tuple(direct.differencing_order(np.array(v)).values()) for k, v in series.items() if len(v) >= 20}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import direct_series as direct
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def test_unit_root_statistic_ignores_level_and_scale(spark, level, scale):
     rows = [("s", dt.date(2024, 1, 1) + dt.timedelta(days=i), float(level + scale * v)) for i, v in enumerate(x)]
     grams = series.adf_gram(spark.createDataFrame(rows, "shop_code string, date date, v double"), "shop_code", "date", "v").toPandas()
     found = models.adf_from_buckets(traffic_series._buckets(grams), int(grams["max_lag"].iloc[0]))
-    want = models.adf(x)
+    want = direct.adf(x)
     assert found["lags"] == want["lags"] and found["statistic"] == pytest.approx(want["statistic"], rel=1e-5)
 
 
