@@ -17,7 +17,7 @@ from storepulse.functions import calendar as cal
 from storepulse.functions.clean import half_even, ratio, relative_change, sum0
 from storepulse.plans import activity as act
 from storepulse.plans.footfall import clean_readings, opening_hours
-from storepulse.session import work_path
+from storepulse.session import output_path
 from storepulse.sources import sinks
 from storepulse.sources.tables import read_table
 
@@ -155,7 +155,7 @@ def weekly_store_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     are returned.  The report week's Monday..Sunday bounds the activity tables
     and the ISO (year, week) selects the conversion week.
     """
-    out_dir = out_dir or work_path(spark, "weekly_store_report")
+    out_dir = out_dir or output_path(spark, "weekly_store_report")
     monday = dt.date.fromisocalendar(year, week, 1)
     days = (monday, monday + dt.timedelta(days=6))
     activity = read_table(spark, tables_dir, "store_activity")

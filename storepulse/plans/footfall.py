@@ -22,7 +22,7 @@ from storepulse.functions.clean import (
     first_token, half_even, no_spaces, norm_name, ratio, sum0, token, trunc_long,
 )
 from storepulse.operators.dedupe import drop_repeats
-from storepulse.session import work_path
+from storepulse.session import output_path
 from storepulse.sources import sinks
 from storepulse.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def footfall_ingest(spark: SparkSession, tables_dir: str, out_path: str | None =
     """
     footfall, counters, shops = (read_table(spark, tables_dir, n)
                                  for n in ("footfall", "shop_counters", "shops"))
-    out_path = out_path or work_path(spark, "footfall_readings")
+    out_path = out_path or output_path(spark, "footfall_readings")
     table = enriched_readings(footfall, counters, shops)
     sinks.replace_table(table, out_path, partition_by=["reading_date"])
     return spark.read.schema(table.schema).parquet(out_path).select(*READING_COLUMNS)
@@ -175,7 +175,7 @@ def mall_dashboard(spark: SparkSession, tables_dir: str, out_path: str | None =
     footfall, counters = (read_table(spark, tables_dir, n) for n in ("footfall", "shop_counters"))
     readings = opening_hours(clean_readings(footfall, counters))
     board = dashboard_from_readings(readings, as_of)
-    out_path = out_path or work_path(spark, "mall_dashboard")
+    out_path = out_path or output_path(spark, "mall_dashboard")
     sinks.replace_table(board, out_path)
     return spark.read.schema(board.schema).parquet(out_path)
 
@@ -203,7 +203,7 @@ def daily_traffic_history(spark: SparkSession, tables_dir: str, out_path: str |
     """Daily visitor totals per shop with date parts; the history table is replaced."""
     footfall, counters = (read_table(spark, tables_dir, n) for n in ("footfall", "shop_counters"))
     hist = traffic_history(daily_traffic(footfall, counters))
-    out_path = out_path or work_path(spark, "traffic_history")
+    out_path = out_path or output_path(spark, "traffic_history")
     sinks.replace_table(hist, out_path)
     return spark.read.schema(hist.schema).parquet(out_path)
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 from storepulse.functions import calendar as cal
 from storepulse.operators import arima as A
 from storepulse.operators import series as S
-from storepulse.session import work_path
+from storepulse.session import output_path
 from storepulse.sources import sinks
 from storepulse.sources.tables import WEEKDAYS, read_table
 
@@ -47,7 +47,7 @@ def sector_sheet_ingest(spark: SparkSession, tables_dir: str, out_path: str | No
     Returns the days of this run; the table keeps those of earlier ones.
     """
     facts = daily_facts(read_table(spark, tables_dir, "sector_sales_weekly"))
-    out_path = out_path or work_path(spark, "sector_daily_facts")
+    out_path = out_path or output_path(spark, "sector_daily_facts")
     sinks.replace_partitions(facts, out_path, ["date"])
     days = facts.select("date").distinct()
     return (spark.read.schema(facts.schema).parquet(out_path).join(days, "date", "left_semi")
@@ -97,7 +97,7 @@ def forecast_sectors(series: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
 def sector_forecast(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Per sector, a 10-day forecast of sales and baskets; the forecast table is replaced."""
     fc = forecast_sectors(sector_daily_series(spark, tables_dir))
-    out_path = out_path or work_path(spark, "sector_forecast")
+    out_path = out_path or output_path(spark, "sector_forecast")
     sinks.replace_table(fc, out_path)
     return spark.read.schema(FORECAST_SCHEMA).parquet(out_path)
 

@@ -23,7 +23,7 @@ from storepulse.operators import arima as A
 from storepulse.operators import models as M
 from storepulse.operators import series as S
 from storepulse.plans.footfall import daily_traffic
-from storepulse.session import ship_library, work_path
+from storepulse.session import ship_library, output_path
 from storepulse.sources import sinks
 from storepulse.sources.tables import read_table
 
@@ -296,7 +296,7 @@ def footfall_forecast(spark: SparkSession, tables_dir: str, run_date: dt.date =
     replaces that run's rows and leaves other runs in place.
     """
     rows = footfall_forecast_rows(shop_series(spark, tables_dir), run_date)
-    out_path = out_path or work_path(spark, "footfall_forecast")
+    out_path = out_path or output_path(spark, "footfall_forecast")
     sinks.replace_partitions(rows, out_path, ["run_date"])
     return (spark.read.schema(FORECAST_SCHEMA).parquet(out_path)
             .filter(F.col("run_date") == F.lit(run_date)).select(*FORECAST_SCHEMA.fieldNames()))

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.clean import half_even, nz, ratio
-from storepulse.operators.joins import broadcast_if_small, substring_match
+from storepulse.operators.joins import substring_match
 from storepulse.operators.ordered import forward_fill
-from storepulse.session import work_path
+from storepulse.session import output_path
 from storepulse.sources import sinks
 from storepulse.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def _sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_sheet_ingest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Weekly fact table written partitioned by shop_code."""
     facts = _sheets(spark, tables_dir)
-    out_path = out_path or work_path(spark, "weekly_facts")
+    out_path = out_path or output_path(spark, "weekly_facts")
     sinks.replace_table(facts, out_path, partition_by=["shop_code"])
     return spark.read.schema(facts.schema).parquet(out_path).select(*WEEKLY_COLUMNS)
 
@@ -59,8 +59,8 @@ def with_promotion_flag(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     by_name = (calendar.filter(F.col("best_nr").isNull())
                .select(F.col("product_name").alias("product"), "year", "week").distinct()
                .withColumn("_name_hit", F.lit(True)))
-    flagged = (rows.join(broadcast_if_small(by_nr), ["best_nr", "year", "week"], "left")
-               .join(broadcast_if_small(by_name), ["product", "year", "week"], "left"))
+    flagged = (rows.join(by_nr, ["best_nr", "year", "week"], "left")
+               .join(by_name, ["product", "year", "week"], "left"))
     return (flagged.withColumn("in_promotion", F.coalesce("_nr_hit", "_name_hit", F.lit(False)))
             .drop("_nr_hit", "_name_hit"))
 
@@ -107,7 +107,7 @@ def promotion_share_subcategory(spark: SparkSession, tables_dir: str,
                    .agg(F.sum("turnover").alias("turnover")))
     grp = Window.partitionBy("shop_code", "under_category", "year", "week")
     result = per_product.withColumn("share", ratio("turnover", F.sum("turnover").over(grp)))
-    out_path = out_path or work_path(spark, "promotion_share_subcategory")
+    out_path = out_path or output_path(spark, "promotion_share_subcategory")
     sinks.export_partitioned(result, out_path, ["shop_code", "under_category"])
     return result
 

@@ -98,6 +98,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "storepulse", *parts)
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where the result table ``name`` is kept if the caller gives no path.
+
+    The folder named in ``spark.storepulse.output.dir`` stays the same between
+    sessions, so the next day's run finds the tables of the last; without that
+    setting, tables last as long as the session's work folder.
+    """
+    root = spark.conf.get("spark.storepulse.output.dir", None)
+    return f"{root.rstrip('/')}/{name}" if root else work_path(spark, name)
+
+
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """Like :func:`work_path`, with a unique last segment for one run."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")

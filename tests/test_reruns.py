@@ -68,3 +68,14 @@ def test_late_readings_count_while_their_window_is_open(spark, tmp_path):
         land(*reading)
     found = {r.window_start.day: r.people_in for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert found == {1: 105, 2: 1, 4: 1}
+
+
+def test_the_next_session_finds_result_tables(spark, sf_small, tmp_path):
+    name = "spark.storepulse.output.dir"
+    first, second = spark.newSession(), spark.newSession()
+    for session in (first, second):
+        session.conf.set(name, str(tmp_path))
+    days = [dt.date(2024, 7, 1), dt.date(2024, 7, 2)]
+    for session, day in zip((first, second), days):
+        assert {r.run_date for r in traffic_series.footfall_forecast(session, sf_small, day).collect()} == {day}
+    assert {r.run_date for r in spark.read.parquet(str(tmp_path / "footfall_forecast")).collect()} == set(days)
