@@ -62,8 +62,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, shortest: int = 20) ->
     counts replace columns of the same name.
     """
     lines = checkpointed(line_hashes(docs, shortest))
-    shared = (lines.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
-              .filter(F.col("n") >= min_docs).select("line", "keeper"))
+    # Written first, so that the join has plain shuffles on both sides and Spark can split a very common line's rows.
+    shared = checkpointed(lines.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
+                          .filter(F.col("n") >= min_docs).select("line", "keeper"))
     dropped = (lines.join(shared, "line").filter(F.col("doc_id") < F.col("keeper"))
                .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines")))
     rest = [c for c in docs.columns if c.lower() not in ("text", "n_lines", "n_dropped")]
