@@ -106,8 +106,9 @@ def exact_duplicates(docs: DataFrame, chunk_bits: int = 10) -> DataFrame:
         parts.join(dictionary, "digest").groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("at", "chunk_id")))["chunk_id"].alias("recipe"))
         .join(rows.select("row", "doc_id", "text_sha256"), "row"))
-    groups = lists.groupBy("recipe").agg(F.count("*").alias("group_size"),
-                                         F.max(F.struct("doc_id", "row")).alias("keep"))
+    # Written first, so that the join has plain shuffles on both sides and Spark can split a large group of copies.
+    groups = checkpointed(lists.groupBy("recipe").agg(F.count("*").alias("group_size"),
+                                                      F.max(F.struct("doc_id", "row")).alias("keep")))
     return lists.join(groups, "recipe").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256", F.size("recipe").alias("n_chunks"))
