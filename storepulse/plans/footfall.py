@@ -104,8 +104,8 @@ def footfall_ingest(spark: SparkSession, tables_dir: str, out_path: str | None =
 
 # ---------------------------------------------------------------- dashboard
 
-def _hourly_aggregate(readings: DataFrame) -> DataFrame:
-    """(shop_code, camera, date, hour) -> sum and count of non-null people_in."""
+def hourly_sums(readings: DataFrame) -> DataFrame:
+    """(shop_code, camera_name, date, hour) -> sum and count of non-null people_in."""
     return (readings.filter(F.col("people_in").isNotNull())
             .groupBy("shop_code", "camera_name",
                      F.to_date("reading_ts").alias("date"),
@@ -115,7 +115,12 @@ def _hourly_aggregate(readings: DataFrame) -> DataFrame:
 
 def dashboard_from_readings(readings: DataFrame, as_of: dt.date,
                             last_days: int = 14, last_weeks: int = 8) -> DataFrame:
-    """The dashboard rows for clean readings in opening hours.
+    """The dashboard rows for clean readings in opening hours."""
+    return dashboard_from_sums(hourly_sums(readings), as_of, last_days, last_weeks)
+
+
+def dashboard_from_sums(sums: DataFrame, as_of: dt.date, last_days: int = 14, last_weeks: int = 8) -> DataFrame:
+    """The dashboard rows for the hourly sums of all counters (see :func:`hourly_sums`).
 
     entrances_distr: counter totals for the day, ISO week and month of as_of;
     hourly_data: mean reading per hour for the same periods;
@@ -123,8 +128,7 @@ def dashboard_from_readings(readings: DataFrame, as_of: dt.date,
     latest weeks and every month's total.
     """
     as_of_lit = F.lit(as_of)
-    # One aggregate feeds every branch; the plan reuses its shuffle.
-    agg = _hourly_aggregate(readings.filter(F.to_date("reading_ts") <= as_of_lit))
+    agg = sums.filter(F.col("date") <= as_of_lit)
 
     periods = F.filter(F.array(
         F.when(F.col("date") == as_of_lit, F.lit("day")),

@@ -4,13 +4,14 @@
   table so each (counter, minute) keeps its latest received value.  Only the
   reading dates the batch touches are rewritten.
 * :func:`load_day` replaces one reading day with everything the feed holds for
-  it, and :func:`refresh_dashboard` rebuilds the dashboard from the table.
-  Loading a day twice leaves the table unchanged, and readings received after
-  a day was loaded are picked up when that day is loaded again.
-
-Rewritten partitions are first written to a staging folder under the shared
-work folder and copied from there, so a table is never overwritten while it
-is being read; the staging folder is removed once the copy is written.
+  it, together with the day's hourly sums, and :func:`refresh_dashboard`
+  rebuilds the dashboard from those sums, so a refresh reads the readings of
+  one day only.  Loading a day twice leaves the tables unchanged, and readings
+  received after a day was loaded are picked up when that day is loaded again.
+
+Partitions rewritten by an upsert are first written to a staging folder under
+the shared work folder and copied from there, so a table is never overwritten
+while it is being read; the staging folder is removed once the copy is written.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.clean import no_spaces
-from storepulse.plans.footfall import clean_readings, dashboard_from_readings, opening_hours
+from storepulse.plans.footfall import clean_readings, dashboard_from_sums, hourly_sums, opening_hours
 from storepulse.session import fresh_work_path
 from storepulse.sources import sinks
+from storepulse.sources.sinks import checkpointed
 from storepulse.sources.tables import SCHEMAS
 
 READING_KEY = ["camera_name", "reading_ts"]
 UPSERT_COLUMNS = ["camera_name", "reading_ts", "store_name", "store_tags", "counter_type", "people_in",
                   "received_ts"]
+SUMS_SCHEMA = "shop_code string, camera_name string, hour int, people bigint, n bigint, date date"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -72,33 +75,34 @@ def upsert_readings(spark: SparkSession, table_path: str, batch: DataFrame) -> D
     return spark.read.schema(schema).parquet(table_path).select(*UPSERT_COLUMNS)
 
 
-def load_dates(spark: SparkSession, feed: DataFrame, counters: DataFrame, table_path: str) -> None:
-    """Replace every reading day present in ``feed`` with its clean readings."""
+def load_dates(spark: SparkSession, feed: DataFrame, counters: DataFrame, table_path: str, sums_path: str) -> None:
+    """Replace every reading day present in ``feed``: its clean readings, and their hourly sums.
+
+    Neither table is read to load a day, so the days are written in place.
+    """
     rows = (opening_hours(clean_readings(feed, counters))
             .withColumn("reading_date", F.to_date("reading_ts"))
             .select(*SCHEMAS["footfall"].fieldNames(), "shop_code", "reading_date"))
-    _rewrite_dates(spark, rows, table_path)
+    rows = checkpointed(rows)
+    sinks.replace_partitions(rows, table_path, ["reading_date"])
+    sinks.replace_partitions(hourly_sums(rows), sums_path, ["date"])
 
 
-def load_day(spark: SparkSession, feed: DataFrame, counters: DataFrame, table_path: str,
+def load_day(spark: SparkSession, feed: DataFrame, counters: DataFrame, table_path: str, sums_path: str,
              day: dt.date) -> None:
-    """Replace one reading day in the clean reading table with what the feed holds for it."""
-    load_dates(spark, feed.filter(F.to_date("reading_ts") == F.lit(day)), counters, table_path)
+    """Replace one reading day in both tables with what the feed holds for it."""
+    load_dates(spark, feed.filter(F.to_date("reading_ts") == F.lit(day)), counters, table_path, sums_path)
 
 
-def refresh_dashboard(spark: SparkSession, table_path: str, dashboard_path: str, as_of: dt.date) -> DataFrame:
-    """Rebuild the dashboard from the reading table and replace the dashboard table."""
-    readings = spark.read.parquet(table_path)
-    board = dashboard_from_readings(readings, as_of)
-    staging = fresh_work_path(spark, "staging", "dashboard")
-    sinks.replace_table(board, staging)
-    sinks.replace_table(spark.read.schema(board.schema).parquet(staging), dashboard_path)
-    sinks.remove_path(spark, staging)
+def refresh_dashboard(spark: SparkSession, sums_path: str, dashboard_path: str, as_of: dt.date) -> DataFrame:
+    """Replace the dashboard table with one built from the hourly sums; no reading is read."""
+    board = dashboard_from_sums(spark.read.schema(SUMS_SCHEMA).parquet(sums_path), as_of)
+    sinks.replace_table(board, dashboard_path)
     return spark.read.schema(board.schema).parquet(dashboard_path)
 
 
-def daily_refresh(spark: SparkSession, feed: DataFrame, counters: DataFrame, table_path: str,
+def daily_refresh(spark: SparkSession, feed: DataFrame, counters: DataFrame, table_path: str, sums_path: str,
                   dashboard_path: str, day: dt.date) -> DataFrame:
-    """The daily job: load ``day`` into the reading table, then rebuild the dashboard as of it."""
-    load_day(spark, feed, counters, table_path, day)
-    return refresh_dashboard(spark, table_path, dashboard_path, day)
+    """The daily job: load ``day`` into the reading tables, then rebuild the dashboard as of it."""
+    load_day(spark, feed, counters, table_path, sums_path, day)
+    return refresh_dashboard(spark, sums_path, dashboard_path, day)

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.functions.clean import half_even, nz, ratio
 from storepulse.operators.joins import substring_match
 from storepulse.operators.ordered import forward_fill
 from storepulse.session import output_path
 from storepulse.sources import sinks
-from storepulse.sources.tables import read_table
+from storepulse.sources.landed import read_sheet_csv
+from storepulse.sources.tables import SCHEMAS, read_table
 
 MEASURES = ["turnover", "number_sold", "number_sold_campaign", "wastage"]
 WEEKLY_COLUMNS = ["shop_code", "year", "week", "row_no", "best_nr", "ean_plu", "product", "supplier",
@@ -52,6 +54,18 @@ def weekly_sheet_ingest(spark: SparkSession, tables_dir: str, out_path: str | No
     return spark.read.schema(facts.schema).parquet(out_path).select(*WEEKLY_COLUMNS)
 
 
+def load_sheet_exports(spark: SparkSession, folder: str, out_path: str | None = None, skip_rows: int = 1) -> DataFrame:
+    """The weekly fact table from the sheets as shops deliver them: CSV exports named ``<shop_code>_<year>.csv``.
+
+    ``skip_rows`` lines stand above each sheet's header.  The table is replaced.
+    """
+    columns = StructType([f for f in SCHEMAS["weekly_product_sales"] if f.name not in ("source_file", "row_no")])
+    facts = weekly_rows(read_sheet_csv(spark, folder, columns, skip_rows=skip_rows))
+    out_path = out_path or output_path(spark, "weekly_facts_from_exports")
+    sinks.replace_table(facts, out_path, partition_by=["shop_code"])
+    return spark.read.schema(facts.schema).parquet(out_path).select(*WEEKLY_COLUMNS)
+
+
 def with_promotion_flag(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """in_promotion: the calendar lists (best_nr, year, week), or a name-only row names the product."""
     by_nr = (calendar.filter(F.col("best_nr").isNotNull())

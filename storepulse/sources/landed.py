@@ -76,6 +76,18 @@ def read_sheet_csv(spark: SparkSession, path: str, schema: StructType, skip_rows
     return parsed.select(source_file, position, "_row.*")
 
 
+def read_dated_csv(spark: SparkSession, path: str, schema: StructType, date_column: str, sep: str = ",") -> DataFrame:
+    """A family of CSV files, one a day, whose rows carry no date: it comes from the file name.
+
+    ``path`` is a folder or glob; each name holds the day as ``YYYY-MM-DD`` or
+    ``YYYYMMDD``.  A file without a date in its name gives null.
+    """
+    rows = read_csv(spark, path, schema, sep=sep, source_file=True)
+    name = F.substring_index("source_file", "/", -1)
+    digits = F.regexp_replace(F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2}|\d{8})", 1), "-", "")
+    return rows.select(F.try_to_date(digits, "yyyyMMdd").alias(date_column), *schema.fieldNames())
+
+
 def read_json_feed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False,
                    source_file: bool = False) -> DataFrame:
     """Nested JSON documents (one per line, or one per file with ``multi_line``) with a declared schema."""
