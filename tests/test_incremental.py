@@ -50,6 +50,24 @@ def test_upsert_keeps_latest_received_value_and_is_idempotent(spark):
     assert twice == want
 
 
+def test_refresh_takes_in_late_readings_and_repeats_without_change(spark):
+    root = tempfile.mkdtemp(prefix="refresh-test-")
+    paths = [os.path.join(root, name) for name in ("readings", "sums", "board")]
+    counters = spark.createDataFrame([], SCHEMAS["shop_counters"])
+    first = _feed(spark, [("A_in_1_ip", "2024-01-01 09:00", 5, "2024-01-01 09:05"),
+                          ("A_in_1_ip", "2024-01-02 09:00", 2, "2024-01-02 09:05")])
+    late = first.union(_feed(spark, [("A_in_1_ip", "2024-01-02 10:00", 4, "2024-01-04 08:00")]))
+
+    def day_total(feed, day):
+        board = inc.daily_refresh(spark, feed, counters, *paths, dt.date(2024, 1, day)).collect()
+        total = {r.label: r.people_in for r in board if (r.type_request, r.time_period) == ("entrances_distr", "month")}
+        return total, spark.read.parquet(paths[0]).count()
+
+    assert day_total(first, 1) == ({"A_in_1_ip": 5}, 1)
+    assert day_total(first, 2) == ({"A_in_1_ip": 7}, 2)
+    assert day_total(late, 2) == day_total(late, 2) == ({"A_in_1_ip": 11}, 3)
+
+
 def test_drop_repeats_whole_rows_and_by_key(spark):
     rows = [(1, "a", None), (1, "a", None), (1, "b", None), (2, "c", 1.5), (2, "c", 1.5)]
     df = spark.createDataFrame(rows, "k long, v string, x double")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql.types import _parse_datatype_string
+
+from storepulse.plans.weekly_sheets import load_sheet_exports
 from storepulse.sources.landed import (
-    read_csv, read_json_feed, read_sheet_csv, snake_case, snake_case_columns, with_source_file,
+    read_csv, read_dated_csv, read_json_feed, read_sheet_csv, snake_case, snake_case_columns, with_source_file,
 )
 from storepulse.sources.tables import SCHEMAS, read_table
 
@@ -44,8 +48,6 @@ def test_sheet_export_with_banner_lines(spark):
     with open(os.path.join(folder, "S01_2024.csv"), "w") as f:
         f.write(text)
     schema = "year int, week int, shop_nr string, sector string"
-    from pyspark.sql.types import _parse_datatype_string
-
     df = read_sheet_csv(spark, folder, _parse_datatype_string(schema), skip_rows=2)
     rows = [(r.row_no, r.year, r.week, r.shop_nr, r.sector, r.source_file.endswith("S01_2024.csv"))
             for r in df.orderBy("row_no").collect()]
@@ -63,3 +65,31 @@ def test_snake_case_headers(spark):
         "store_name", "n_p", "people_in", "week_year", "column"]
     df = spark.createDataFrame([(1, 2)], "`Store Name` int, `store name` int")
     assert snake_case_columns(df).columns == ["store_name", "store_name_2"]
+
+
+def test_dated_files_take_the_day_from_their_names(spark):
+    folder = tempfile.mkdtemp(prefix="dated-test-")
+    # Made-up daily exports; the last one has no day in its name.
+    for name, row in (("stock_20240115", "1,2.5"), ("stock_2024-01-16", "2,"), ("stock_latest", "3,1")):
+        with open(os.path.join(folder, f"{name}.csv"), "w") as f:
+            f.write(f"shop_id,sold_qty\n{row}\n")
+    df = read_dated_csv(spark, folder, _parse_datatype_string("shop_id long, sold_qty double"), "day")
+    assert [tuple(r) for r in df.orderBy("shop_id").collect()] == [
+        (dt.date(2024, 1, 15), 1, 2.5), (dt.date(2024, 1, 16), 2, None), (None, 3, 1.0)]
+
+
+def test_weekly_facts_from_sheet_exports(spark):
+    folder, out = tempfile.mkdtemp(prefix="sheets-test-"), tempfile.mkdtemp(prefix="facts-test-")
+    columns = [f.name for f in SCHEMAS["weekly_product_sales"] if f.name not in ("source_file", "row_no")]
+    # Made-up sheets: a title, the header, and a week label on the first row of its block only.
+    rows = {"S1_2024": ['week 3 2024,7,70,"Bread, dark",Mill,Food,Bakery,,12.5,3,,', ",8,80,Milk,Farm,Food,Dairy,,2,1,1,0.5"],
+            "S2_2024": ["week 4 2024,7,70,Rolls,Mill,Food,Bakery,,1,1,,"]}
+    for name, lines in rows.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w") as f:
+            f.write("\n".join(["Weekly sales", ",".join(columns), *lines]) + "\n")
+    facts = load_sheet_exports(spark, folder, os.path.join(out, "facts"))
+    found = facts.orderBy("shop_code", "row_no").select(
+        "shop_code", "year", "week", "row_no", "product", "turnover", "number_sold_campaign", "wastage").collect()
+    assert [tuple(r) for r in found] == [
+        ("S1", 2024, 3, 0, "Bread, dark", 12.5, 0.0, 0.0), ("S1", 2024, 3, 1, "Milk", 2.0, 1.0, 0.5),
+        ("S2", 2024, 4, 0, "Rolls", 1.0, 0.0, 0.0)]
