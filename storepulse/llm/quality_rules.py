@@ -73,8 +73,9 @@ def measured(rows: DataFrame) -> DataFrame:
 def limits(measures: DataFrame, spread: float = 8.0, min_docs: int = 100) -> DataFrame:
     """Upper limit of each signal for each language and source.
 
-    The limit is the median plus ``spread`` times the distance to the upper
-    quartile, plus the signal's slack.  Groups under ``min_docs`` documents use
+    The limit is the median plus ``spread`` times its distance from the lower
+    quartile, plus the signal's slack.  Junk lies above the median and can't
+    widen the limit while it is less than half of the group.  Groups under ``min_docs`` documents use
     their language's merged sketch, and languages under it the corpus's.
     """
     sketches = checkpointed(measures.groupBy("lang", "source").agg(
@@ -89,7 +90,7 @@ def limits(measures: DataFrame, spread: float = 8.0, min_docs: int = 100) -> Dat
         enough = lambda side: F.kll_sketch_get_n_double(F.col(f"{side}.{s}")) >= min_docs
         sketch = F.when(enough("g"), F.col(f"g.{s}")).when(enough("l"), F.col(f"l.{s}")).otherwise(F.col(f"a.{s}"))
         at = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-        columns.append((at(0.5) + spread * (at(0.75) - at(0.5)) + SLACK[s]).alias(f"max_{s}"))
+        columns.append((at(0.5) + spread * (at(0.5) - at(0.25)) + SLACK[s]).alias(f"max_{s}"))
     return wide.select(F.col("g.lang").alias("_lang"), F.col("g.source").alias("_source"), *columns)
 
 

@@ -155,6 +155,16 @@ def test_quality_limits_follow_the_group(spark):
     assert [r.doc_id for r in found.filter("not kept").collect()] == [999]
 
 
+def test_quality_limits_hold_in_a_source_with_much_junk(spark):
+    """Made-up junk is 40 % of the only source; none of it may set the limit that it is judged by."""
+    words = lambda i, end: " ".join(f"w{i}x{j}{end}" for j in range(30))
+    rows = [(i, words(i, "###" if i % 5 < 2 else ""), "en", "web") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    clean = {i for i in range(300) if i % 5 >= 2}
+    assert {r.doc_id for r in quality_rules.quality_verdicts(docs).filter("kept").collect()} == clean
+    assert {r.doc_id for r in quality_rules.drop_low_quality(docs).collect()} == clean
+
+
 def test_quality_model_finds_noise(spark, nothing):
     rng = np.random.default_rng(3)
     syllables = "ra to mi len sor ka du ve".split()
