@@ -94,9 +94,9 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
     return running_start(every, "source_no", "range", ["slot"], "one", "rank").select("source_no", "rank", "slot")
 
 
-def ordered_sizes(docs: DataFrame, seed: int) -> DataFrame:
-    """Size, source and shuffle position of every document, without its text; written once."""
-    return checkpointed(docs.select("doc_id", "source", size_of().alias("size"), shuffle_key(seed).alias("pick"))
+def ordered_sizes(docs: DataFrame, seed: int, *more: Column) -> DataFrame:
+    """Size, source and shuffle position of every document, and ``more``, without its text; written once."""
+    return checkpointed(docs.select("doc_id", "source", size_of().alias("size"), shuffle_key(seed).alias("pick"), *more)
                         .withColumn("row", F.monotonically_increasing_id()))
 
 
@@ -110,6 +110,21 @@ def _laid_out(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return running_start(named, "source_no", "part", ["pick", "size", "row"], "size", "start")
 
 
+def _planned(sizes: DataFrame, weights: tuple[float, ...], share: float, most: int,
+             block_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents laid out, their passes with where each begins (``from``) and its block length, and the schedule."""
+    targets = checkpointed(source_targets(sizes, weights, share, most))
+    laid = checkpointed(_laid_out(sizes, targets))
+    words = targets.agg(F.sum("target")).first()[0] or 0
+    plan = checkpointed(schedule(targets, max(4096, int(words // block_words))))
+    # Blocks of a source are equal; their length is its target over its number of slots.
+    counts = plan.groupBy("source_no").agg(F.count("*").alias("slots")).join(targets.select("source_no", "target"), "source_no")
+    blocks = checkpointed(counts.select("source_no", F.greatest(F.lit(1), F.ceil(F.round("target") / F.col("slots"))).alias("block")))
+    passes = laid.join(broadcast_if_small(blocks), "source_no").withColumn(
+        "turn", F.explode(F.sequence(F.lit(0), F.lit(most - 1)))).withColumn("from", F.col("start") + F.col("turn") * F.col("source_size"))
+    return laid, passes, plan
+
+
 def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
         block_words: int = 16_384, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """The mixture as (documents, pieces).
@@ -120,17 +135,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     texts have size 0 and no piece, a null source is a source, repeated rows are
     documents of their own, and an empty table gives an empty mixture.
     """
-    sizes = ordered_sizes(docs, seed)
-    targets = checkpointed(source_targets(sizes, weights, share, most))
-    laid = checkpointed(_laid_out(sizes, targets))
-    words = targets.agg(F.sum("target")).first()[0] or 0
-    plan = checkpointed(schedule(targets, max(4096, int(words // block_words))))
-    # Blocks of a source are equal; their length is its target over its number of slots.
-    counts = plan.groupBy("source_no").agg(F.count("*").alias("slots")).join(targets.select("source_no", "target"), "source_no")
-    blocks = checkpointed(counts.select("source_no", F.greatest(F.lit(1), F.ceil(F.round("target") / F.col("slots"))).alias("block")))
-    passes = laid.filter("size > 0").join(broadcast_if_small(blocks), "source_no").withColumn(
-        "turn", F.explode(F.sequence(F.lit(0), F.lit(most - 1)))).withColumn("from", F.col("start") + F.col("turn") * F.col("source_size"))
-    read = passes.withColumn("to", F.least(F.col("from") + F.col("size"), F.round("target").cast("bigint"))).filter("from < to")
+    laid, passes, plan = _planned(ordered_sizes(docs, seed), weights, share, most, block_words)
+    read = passes.filter("size > 0").withColumn(
+        "to", F.least(F.col("from") + F.col("size"), F.round("target").cast("bigint"))).filter("from < to")
     cut = (read.withColumn("rank", F.explode(F.sequence(F.floor(F.col("from") / F.col("block")), F.floor((F.col("to") - 1) / F.col("block")))))
            .withColumn("a", F.greatest("from", F.col("rank") * F.col("block")))
            .withColumn("b", F.least("to", (F.col("rank") + 1) * F.col("block"))))
@@ -140,23 +147,27 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
-                    seed: int = 7) -> DataFrame:
-    """Whole documents of ``docs`` as often as the mixture reads them: not at all, once, or up to ``most`` times.
+                    block_words: int = 16_384, seed: int = 7) -> DataFrame:
+    """Whole documents of ``docs`` in the order of the mixture, each as often as it is read: up to ``most`` times.
 
-    A document is read in a pass if it begins before its source's target is
-    reached, so each source ends within one document of it.  Each source's last,
-    partial pass is a cut in the shuffled order; that cut, one number a source,
-    is all that the texts are joined with.
+    A document stands, in every pass, at the slot of the block in which it
+    begins, so sources alternate as the schedule says and a document's repeats
+    are a whole pass apart.  It is read in a pass if it begins before its
+    source's target is reached, so each source ends within one document of it.
+
+    Texts find their places by a hash of their content.  Rows with the same hash
+    take the places of that hash in turn, one row each.
     """
-    sizes = ordered_sizes(docs, seed)
-    targets = checkpointed(source_targets(sizes, weights, share, most))
-    passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    cuts = checkpointed(
-        _laid_out(sizes, targets).groupBy("source_no").agg(
-            F.max(F.when(F.col("start") < F.col("target") - passes * F.col("source_size") - 0.5, F.col("pick"))).alias("cut"))
-        .join(targets, "source_no").select("source", passes.alias("passes"), "cut"))
-    columns = [F.col(f"d.`{c}`") for c in docs.columns]
-    rows = docs.withColumn("_pick", shuffle_key(seed)).alias("d").join(
-        broadcast_if_small(cuts).alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
-    times = F.col("c.passes") + F.when(F.col("d._pick") <= F.col("c.cut"), 1).otherwise(0)
-    return rows.withColumn("_turn", F.explode(F.array_repeat(F.lit(1), times.cast("int")))).select(*columns)
+    content = F.xxhash64("doc_id", "source", "text")
+    _, passes, plan = _planned(ordered_sizes(docs, seed, content.alias("content")), weights, share, most, block_words)
+    begins = passes.filter(F.col("from") < F.round("target")).withColumn("rank", F.floor(F.col("from") / F.col("block")))
+    places = (begins.join(plan, ["source_no", "rank"])
+              .groupBy("content", "row").agg(F.collect_list(F.struct("slot", "from")).alias("places"))
+              .groupBy("content").agg(F.sort_array(F.collect_list(F.struct("row", "places")))["places"].alias("_places")))
+    # The window runs on the join's own partitions and order.
+    same = Window.partitionBy("_content").orderBy("_content")
+    placed = (docs.withColumn("_content", content).join(checkpointed(places), F.col("_content") == F.col("content"))
+              .withColumn("_nr", F.row_number().over(same))
+              .withColumn("_at", F.explode(F.get("_places", F.col("_nr") - 1))))
+    order = ["_at.slot", "_at.from"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*[F.col(f"`{c}`") for c in docs.columns])

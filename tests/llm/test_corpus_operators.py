@@ -215,6 +215,25 @@ def test_mixture(docs, nothing):
     assert mixed.columns == docs.columns and mixed.count() > 0
 
 
+def test_mixed_documents_alternate(spark):
+    """Sources that lie one after the other are interleaved, and no document stands next to its own repeat."""
+    rows = [(i, f"w{i} " * 20, "abc"[i // 200]) for i in range(600)] + [(None, f"v{i} " * 20, "c") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = [(r.text, r.source) for r in mixing.mixed_documents(docs).collect()]
+    documents, pieces = mixing.mix(docs)
+    begun = pieces.filter("first_word = 0").groupBy("row").count().join(documents, "row")
+    assert Counter(s for _, s in found) == Counter({r.source: r.n for r in begun.groupBy("source").agg(F.sum("count").alias("n")).collect()})
+    places = defaultdict(list)
+    for at, (text, _) in enumerate(found):
+        places[text].append(at)
+    assert max(map(len, places.values())) == 2
+    assert min(p[1] - p[0] for p in places.values() if len(p) == 2) > 100
+    whole = Counter(s for _, s in found)
+    for start in range(0, len(found) - 60, 60):
+        part = Counter(s for _, s in found[start:start + 60])
+        assert all(abs(part[s] / 60 - whole[s] / len(found)) < 0.1 for s in "abc")
+
+
 def test_schedule_is_even(spark):
     sizes = spark.createDataFrame([("a", 6000), ("b", 6000), ("c", 6000)], "source string, size bigint")
     slots = mixing.schedule(mixing.source_targets(sizes), 600).toPandas().sort_values("slot")
