@@ -1,24 +1,21 @@
 """Quality classifier: an interpolated modified Kneser-Ney model of trusted text.
 
-Texts are read as UTF-8 bytes folded into 64 symbols.  Counts of symbol n-grams
-of all trusted texts are sharded by n-gram; for each order they are joined with
-the totals of their contexts, which gives the discounted estimates and the
-weight each context leaves to the next lower order.
-
-However large the corpus, there are at most 64**order n-grams, so the joined
-probabilities fit a table of fixed size (64 MB for order 4).  That table goes to
-the documents, which are scored where they are read; moving every document's
-n-grams to the counts instead would shuffle several times the corpus.
+Word trigrams of all trusted texts are counted and joined with the n-grams of
+every document (see ``word_model``), so word order counts and the model grows
+with the corpus.  Words that no trusted text has are judged by their letters:
+UTF-8 bytes folded into 64 symbols, under a model of short symbol n-grams.  There
+are at most 64**order of these, so their probabilities fit a table of fixed size
+that goes to the documents.
 
 A document is rejected when its perplexity exceeds a high quantile of its
-language's trusted documents.  Short texts are judged with a prior of
-``prior_symbols`` symbols of ordinary text, so a name or a heading is not
-rejected for a few rare letters.
+language's trusted documents, each judged without its own half of the trusted
+text.  Short texts are judged with a prior of ``prior_symbols`` symbols of
+average trusted text, so a name or a heading is not rejected for a few rare letters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +24,9 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.batches import slices, utf8
 from storepulse.llm.sizes import broadcast_if_small
+from storepulse.llm.word_model import log_likelihoods, text_grams, word_values
 from storepulse.session import ship_library
-from storepulse.sources.sinks import checkpointed
+from storepulse.sources.sinks import Scratch, checkpointed
 
 SYMBOLS = 64
 
@@ -112,21 +110,17 @@ def log_probabilities(texts: DataFrame, order: int = 4) -> np.ndarray:
     return np.log(table)
 
 
-def perplexities(docs: DataFrame, table: np.ndarray, order: int) -> DataFrame:
-    """doc_id, lang, n_symbols and mean log-probability of every whole text."""
-    ship_library()
+def speller(docs: DataFrame, table: np.ndarray, order: int) -> Callable[[list[str]], np.ndarray]:
+    """The log-probability of each of a list of words by its letters and the space after it."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, offsets = utf8(batch.column("text"))
-            total = np.concatenate([[0], np.cumsum(shared.value[grams(data, offsets, order)], dtype=np.float64)])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.diff(offsets), pa.int64()), pa.array(np.diff(total[offsets]), pa.float64())],
-                [*batch.schema.names[:-1], "n_symbols", "log_likelihood"])
+    def spelling(words: list[str]) -> np.ndarray:
+        data, offsets = utf8(pa.array([f" {w} " for w in words], pa.large_string()))
+        each = shared.value[grams(data, offsets, order)].astype(np.float64)
+        each[offsets[:-1]] = 0  # the space before a word belongs to the word before
+        return np.diff(np.concatenate([[0], np.cumsum(each)])[offsets])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, lang string, n_symbols bigint, log_likelihood double")
+    return spelling
 
 
 def classify(docs: DataFrame, trusted: DataFrame, order: int = 4, quantile: float = 0.99, margin: float = 1.25,
@@ -134,16 +128,26 @@ def classify(docs: DataFrame, trusted: DataFrame, order: int = 4, quantile: floa
     """For every row of ``docs``: doc_id, lang, n_symbols, perplexity, threshold and kept.
 
     ``trusted`` holds the doc_ids of documents known to be good; all their whole
-    texts train the model.  The threshold is ``margin`` times the ``quantile`` of
+    texts train the model.  perplexity is that of a symbol.  The threshold is ``margin`` times the ``quantile`` of
     trusted perplexities in the document's language, or of all languages where
     that has no trusted document; a null language is one of its own.  Null and
     empty texts have nothing to read and are not kept.  Without trusted documents
     no threshold exists and every other text is kept.  Repeated rows are judged alike.
     """
     good = broadcast_if_small(checkpointed(trusted.select(F.col("doc_id").alias("good_id")).dropna().distinct()), 2_000_000)
-    table = log_probabilities(docs.join(good, F.col("doc_id") == F.col("good_id"), "left_semi"), order)
-    scored = checkpointed(perplexities(docs, table, order))
-    usual = scored.agg(F.coalesce(F.try_divide(F.sum("log_likelihood"), F.sum("n_symbols")), F.lit(0.0))).first()[0]
+    half = F.pmod(F.xxhash64("good_id"), F.lit(2)) + 1
+    texts = docs.join(good, F.col("doc_id") == F.col("good_id")).select("text", half.alias("half"))
+    spelling = speller(docs, log_probabilities(texts, order), order)
+    key = F.xxhash64("text").alias("key")
+    with Scratch(docs.sparkSession, "word-model") as scratch:
+        values = word_values(texts, discounts, scratch)
+        found = checkpointed(log_likelihoods(text_grams(docs.select(key, "text"), spelling), values))
+    rows = docs.select("doc_id", "lang", key, F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_symbols"))
+    seen = F.when(F.col("good_id").isNull(), F.col("l0")).when(half == 1, F.col("l1")).otherwise(F.col("l2"))
+    scored = checkpointed(rows.join(found, "key").join(good, F.col("doc_id") == F.col("good_id"), "left").select(
+        "doc_id", "lang", "n_symbols", F.when(F.col("n_symbols") > 0, seen).otherwise(0.0).alias("log_likelihood")))
+    ordinary = scored.join(good, F.col("doc_id") == F.col("good_id"), "left_semi")
+    usual = ordinary.agg(F.coalesce(F.try_divide(F.sum("log_likelihood"), F.sum("n_symbols")), F.lit(0.0))).first()[0]
     scored = scored.withColumn("perplexity", F.exp(
         -(F.col("log_likelihood") + usual * prior_symbols) / (F.col("n_symbols") + prior_symbols)))
     known = scored.filter("n_symbols > 0").join(good, F.col("doc_id") == F.col("good_id"), "left_semi")

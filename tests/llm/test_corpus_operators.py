@@ -178,6 +178,18 @@ def test_quality_model_finds_noise(spark, nothing):
     assert quality_model.classify(nothing, good).count() == 0
 
 
+def test_quality_model_reads_word_order(spark):
+    """Made-up sentences follow a fixed order of words; the same words shuffled are not ordinary text."""
+    rng = np.random.default_rng(4)
+    slots = [[f"{a}{b}" for b in "rato mile sonk kard duve lipa".split()] for a in "ka mu ti so re".split()]
+    write = lambda: [str(rng.choice(slot)) for _ in range(30) for slot in slots]
+    rows = [(i, " ".join(write()), "en") for i in range(80)]
+    rows += [(100 + i, " ".join(rng.permutation(write())), "en") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = quality_model.classify(docs, docs.filter("doc_id < 60").select("doc_id"))
+    assert {r.doc_id for r in found.filter("kept").collect()} == set(range(80))
+
+
 def test_model_probabilities_sum_to_one(spark):
     texts = spark.createDataFrame([("abcabcabd xyz",), ("hello there",), (None,)], "text string")
     table = np.exp(quality_model.log_probabilities(texts, 3)).reshape(-1, 64)
