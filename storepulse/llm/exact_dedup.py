@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -115,5 +116,8 @@ def exact_duplicates(docs: DataFrame, chunk_bits: int = 10) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, chunk_bits: int = 10) -> DataFrame:
-    """``docs`` with one row for each group of equal texts; rows without doc_id all stay."""
-    return keep_documents(docs, exact_duplicates(docs, chunk_bits).filter("kept"))
+    """``docs`` with one row for each group of equal texts."""
+    named = lambda digest: F.concat_ws(" ", digest, F.col("doc_id").cast("bigint"))
+    lower = F.translate(F.coalesce(F.col("text"), F.lit("")), ascii_uppercase, ascii_lowercase)
+    kept = exact_duplicates(docs, chunk_bits).filter("kept").select(named(F.col("text_sha256")).alias("key"))
+    return keep_documents(docs, named(F.sha2(lower, 256)), kept)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``chosen``, one row for each doc_id.
+def keep_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each value of ``key`` that ``chosen`` has in its column ``key``.
 
-    Rows without doc_id can't be chosen by it; all of them stay.  The window
-    runs on the join's own partitions and order, so the texts move once.
+    The key must tell texts apart as well as doc_ids, and must not be null.  The
+    window runs on the join's own partitions and order, so the texts move once.
     """
-    one = Window.partitionBy("doc_id").orderBy("doc_id")
-    named = (docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-             .withColumn("_nr", F.row_number().over(one)).filter("_nr = 1").select(*[F.col(f"`{c}`") for c in docs.columns]))
-    return named.union(docs.filter(F.col("doc_id").isNull()))
+    one = Window.partitionBy("_key").orderBy("_key")
+    return (docs.withColumn("_key", key).join(chosen.select(F.col("key").alias("_key")).distinct(), "_key", "left_semi")
+            .withColumn("_nr", F.row_number().over(one)).filter("_nr = 1").select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -20,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.batches import slices
@@ -57,19 +57,24 @@ def fingerprint(text: bytes, words_per_shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > shingles, bitorder="little").view("<u8")[0])
 
 
+def row_key() -> Column:
+    """A number for each doc_id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """doc_id and its fingerprint as a signed 64-bit integer; a null text has no words."""
+    """doc_id, its fingerprint as a signed 64-bit integer, and the row's key; a null text has no words."""
     ship_library()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             values = np.array([fingerprint(t or b"", words_per_shingle) for t in texts], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64)), batch.column("key")],
+                                             ["doc_id", "fingerprint", "key"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, fingerprint bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), row_key().alias("key")).mapInArrow(
+        run, "doc_id bigint, fingerprint bigint, key bigint")
 
 
 def _masks(bits: int) -> list[int]:
@@ -117,6 +122,19 @@ def smallest_reachable(pairs: DataFrame) -> DataFrame:
         edges.select("v", "v").distinct())
 
 
+def _grouped(docs: DataFrame, words_per_shingle: int, max_bits: int) -> DataFrame:
+    """doc_id, fingerprint, key, root (of the group) and component_id of every row."""
+    prints = checkpointed(fingerprints(docs, words_per_shingle))
+    groups = smallest_reachable(links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
+    owners = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+              .join(groups, "fingerprint", "left")
+              .withColumn("root", F.coalesce("root", "fingerprint")))
+    named = checkpointed(owners)
+    roots = named.groupBy("root").agg(F.min("first").alias("component_id"))
+    labels = named.select("fingerprint", "root").join(roots, "root")
+    return prints.join(labels, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id of every row of ``docs``.
 
@@ -126,22 +144,12 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int =
     the component_id of its group, null if no member has one.  Repeated rows are
     returned as often as they occur.  Other columns of ``docs`` are ignored.
     """
-    prints = checkpointed(fingerprints(docs, words_per_shingle))
-    groups = smallest_reachable(links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
-    owners = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-              .join(groups, "fingerprint", "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
-    named = checkpointed(owners)
-    roots = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = named.select("fingerprint", "root").join(roots, "root").drop("root")
-    return (prints.join(labels, "fingerprint")
-            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
+    return _grouped(docs, words_per_shingle, max_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each group: the one whose doc_id is the component_id.
-
-    Rows that repeat that doc_id leave one row; rows without doc_id all stay.
-    """
-    found = near_duplicates(docs, words_per_shingle, max_bits)
-    return keep_documents(docs, found.filter("doc_id = component_id"))
+    """``docs`` with exactly one row of each group: that with the smallest doc_id, one without only if none has any."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    chosen = _grouped(docs, words_per_shingle, max_bits).groupBy("root").agg(first.alias("first")).select("first.key")
+    return keep_documents(docs, row_key(), chosen)

@@ -101,6 +101,15 @@ def test_near_duplicates(docs, nothing):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([None, *first.values()])
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows: 1 names two different texts, and two equal texts have no doc_id."""
+    texts = ["the river runs under the old stone bridge", "nobody reads the paper on a monday", "seven boats left the harbour at noon"]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[0])],
+                                 "doc_id bigint, text string")
+    for kept in (simhash.drop_near_duplicates(docs), exact_dedup.drop_exact_duplicates(docs)):
+        assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 50)]
     found = {r.node: r.root for r in simhash.smallest_reachable(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
