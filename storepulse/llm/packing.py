@@ -9,9 +9,9 @@ at another task, so packing needs no shuffle.
 
 What a task has left over in a class at its end forms sequences of 1, 2, 4, ...
 pieces.  Their lengths are powers of two, which trainers batch by shape without
-padding.  Only the last piece of a document may be shorter than its class, by
-less than ``shortest`` tokens; that bounds both the padding and the number of
-fragments.
+padding.  What is left of a document below ``shortest`` tokens is one piece, which
+bounds the number of fragments; each such length k is a class of its own, so a
+full sequence of them lacks less than k tokens.
 
 Token ids come from a ``tokenizers`` file whose pre-tokeniser never joins
 characters across white space, so each distinct word is encoded once per task
@@ -137,7 +137,7 @@ def cut(tokens: np.ndarray, capacity: int, shortest: int) -> tuple[np.ndarray, n
     has = np.flatnonzero(tokens % shortest)
     doc.append(has)
     start.append(tokens[has] // shortest * shortest)
-    size.append(np.zeros(len(has), np.int64))
+    size.append(tokens[has] % shortest)
     doc, start, size = map(np.concatenate, (doc, start, size))
     order = np.lexsort((start, doc))
     return doc[order], start[order], size[order]
@@ -150,16 +150,23 @@ def _sequences(pieces: pa.Table, capacity: int, shortest: int, next_id: int,
     sequence, offset = np.full(len(size), -1), np.zeros(len(size), np.int64)
     for kind in np.unique(size):
         members = np.flatnonzero(size == kind)
-        each = capacity // (kind or shortest)
+        each = capacity // kind
         while each and len(members):
             n = len(members) // each
             placed = members[:n * each].reshape(n, each)
             sequence[placed] = next_id + np.arange(n)[:, None]
             offset[placed] = np.cumsum(length[placed], 1) - length[placed]
             next_id, members = next_id + n, members[n * each:]
-            if not last:
+            if not last or kind < shortest:
                 break
-            each = each // 2 if kind else len(members)
+            each //= 2
+    if last:  # what short pieces are left share sequences, whatever their lengths
+        used = capacity
+        for piece in np.flatnonzero(sequence < 0):
+            if used + length[piece] > capacity:
+                next_id, used = next_id + 1, 0
+            sequence[piece], offset[piece] = next_id - 1, used
+            used += length[piece]
     done = sequence >= 0
     placed = (pieces.set_column(pieces.schema.get_field_index("sequence_id"), "sequence_id", pa.array(sequence))
               .set_column(pieces.schema.get_field_index("offset"), "offset", pa.array(offset)))
@@ -194,11 +201,10 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int
             tokens = words + 1
             ids = np.insert(ids, np.cumsum(words), end_id).astype("<u4")
             doc, start, size = cut(tokens, capacity, shortest)
-            length = np.where(size, size, tokens[doc] % shortest)
             first = (np.cumsum(tokens) - tokens)[doc] + start
             offsets = pa.array(np.append(first, len(ids)) * 4, pa.int64())
             pieces = pa.table({
-                "doc_id": batch.column("doc_id").take(pa.array(doc)), "start": start, "length": length,
+                "doc_id": batch.column("doc_id").take(pa.array(doc)), "start": start, "length": size,
                 "ids": pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first),
                                                         [None, offsets.buffers()[1], pa.py_buffer(ids)]),
                 "doc_tokens": tokens[doc], "sequence_id": start, "offset": start, "size": size})

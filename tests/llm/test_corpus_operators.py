@@ -318,6 +318,16 @@ def test_packing_round_trip(docs, nothing):
     assert packing.pack(nothing, tokenizer_file()).count() == 0
 
 
+def test_short_texts_fill_their_sequences(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("the of").alias("text")).coalesce(1)
+    rows = packing.pack(docs, tokenizer_file()).collect()
+    used = Counter()
+    for r in rows:
+        used[r.sequence_id] += r.length
+    assert len(rows) == 3000 and max(used.values()) <= 2048
+    assert len(used) == -(-sum(used.values()) // 2046)
+
+
 def test_urls(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")]
     urls = ["http://example.org/es/1", "https://a.Example.org/es/x?y", "http://org/", "http://myexample.org/es/", "http://b.com/de/2#t",
