@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import (
-    chat, exact_dedup, language_id, line_dedup, mixing, packing, quality_model, quality_rules, simhash, url_filter,
+    chat, exact_dedup, language_id, line_dedup, mixing, packing, quality_model, quality_rules, simhash, token_alignment, url_filter,
 )
 from storepulse.sources.tables import table_path
 
@@ -23,9 +23,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def tokenizer_file() -> str:
-    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file, by default the word-level BPE one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,3 +89,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of every document and their places in training sequences of 2,048 tokens."""
     pieces = packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file(), capacity=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.alignment_report(
+        _table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
