@@ -44,7 +44,16 @@ FAN_IN = 32
 KNOWN_UNITS = 600_000
 BLOCK_UNITS = 20_000
 UNIT_START = re.compile(r"(?<=[^\s\x85]) (?=[^\s\x85])")
-VISIBLE_ENDS = re.compile(r"[^\s\x85](.*[^\s\x85])?", re.DOTALL).fullmatch
+SLICE_BYTES = 4 << 20
+
+
+def text_units(text: str | None) -> list[str]:
+    """The text cut at every single space between two visible characters."""
+    if not text:
+        return []
+    even = text[0] != " " != text[-1] and not any(c + " " in text or " " + c in text for c in set(text) if c.isspace())
+    return text.split(" ") if even else UNIT_START.split(text)
+
 
 Group = tuple[tuple[int, ...], tuple[int, ...]]  # ids of the first and of the second tokenizer
 
@@ -138,6 +147,7 @@ class UnitAligner:
     def _forget(self) -> None:
         self.known: dict = {}
         self.texts: list[str] = []
+        self.learned: list[tuple] = []  # counts, sizes, pairs and times that are not stored yet
         self.counts, self.sizes = np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
         self.pairs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -151,11 +161,14 @@ class UnitAligner:
             same = len(b) and a_ends[-1] == len(raw) and b"".join(map(self.bytes.__getitem__, b)) == raw
             yield fragment(list(zip(a.ids, a_ends.tolist())), list(zip(b, b_ends.tolist()))) if same else None
 
-    def _add(self, texts: list[str], counts: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> None:
+    def _add(self, texts: list[str], *arrays: np.ndarray) -> None:
         self.texts += texts
-        self.counts = np.concatenate([self.counts, counts])
-        self.sizes, self.pairs, self.times = (np.concatenate(both) for both in (
-            (self.sizes, sizes), (self.pairs, pairs), (self.times, times)))
+        self.learned.append(arrays)
+
+    def _store(self) -> None:
+        stored = (self.counts, self.sizes, self.pairs, self.times)
+        self.counts, self.sizes, self.pairs, self.times = map(np.concatenate, zip(stored, *self.learned))
+        self.learned = []
 
     def _one_by_one(self, keys: list) -> None:
         """Units at the borders of a text, or with bytes that a tokenizer changes."""
@@ -172,7 +185,7 @@ class UnitAligner:
     def _together(self, units: list[str]) -> bool:
         """Units with visible characters at both ends, encoded as one text; False if its bytes change."""
         text = " ".join(units)
-        first = np.array(self.first.encode(" " + text, add_special_tokens=False).ids, np.int64)
+        first = np.array(self.first.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, np.int64)
         second = np.array(self.second.encode(text, num_threads=1), np.int64)
         if b"".join(map(self.bytes.__getitem__, second.tolist())) != b" " + text.encode():
             return False
@@ -183,11 +196,11 @@ class UnitAligner:
         unit_ends = np.cumsum([len(u.encode()) + 1 for u in units])
         unit = np.searchsorted(unit_ends, closed)
         # Each token's text carries the sign behind it: a comma, or what ends its side of the group.
-        a_sign, b_sign = np.full(len(first), ","), np.full(len(second), ",")
-        a_sign[np.cumsum(a_size) - 1], b_sign[np.cumsum(b_size) - 1] = "|", ";"
+        sign = np.zeros(len(first) + len(second), np.int8)
+        sign[np.cumsum(a_size) - 1], sign[len(first) + np.cumsum(b_size) - 1] = 1, 2
         order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-        signed = pc.binary_join_element_wise(pa.array(np.concatenate([first, second])).cast(pa.string()),
-                                             pa.array(np.concatenate([a_sign, b_sign])), "").take(pa.array(order))
+        signed = pc.binary_join_element_wise(pa.array(np.concatenate([first, second])[order]).cast(pa.string()),
+                                             pa.array([",", "|", ";"]).take(pa.array(sign[order])), "")
         tokens = np.bincount(unit, a_size + b_size, len(units)).astype(np.int64)
         bounds = pa.array(np.concatenate([[0], np.cumsum(tokens)]).astype(np.int32))
         texts = pc.utf8_rtrim(pc.binary_join(pa.ListArray.from_arrays(bounds, signed), ""), ";").to_pylist()
@@ -209,14 +222,15 @@ class UnitAligner:
         if len(self.known) + len(new) > KNOWN_UNITS and self.known:
             self._forget()
             new = list(dict.fromkeys(keys))
-        plain = [k for k in new if isinstance(k, str) and VISIBLE_ENDS(k)]
-        others = [k for k in new if not (isinstance(k, str) and VISIBLE_ENDS(k))]
+        visible_ends = lambda k: isinstance(k, str) and k != "" and k == k.strip()
+        plain, others = list(filter(visible_ends, new)), [k for k in new if not visible_ends(k)]
         self.known.update(zip(plain + others, range(len(self.texts), len(self.texts) + len(new))))
         for i in range(0, len(plain), BLOCK_UNITS):
             block = plain[i:i + BLOCK_UNITS]
             if not self._together(block):
                 self._one_by_one(block)
         self._one_by_one(others)
+        self._store()
         return np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
 
 
@@ -260,9 +274,9 @@ def _aligned(texts: DataFrame, tokenizers: tuple[str, bytes], whole: bool) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slice_no, aligner = TaskContext.get().partitionId() << 32 | (not whole) << 62, None
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             aligner = aligner or UnitAligner(*tokenizers)
-            split = [UNIT_START.split(t) if t else [] for t in batch.column("text").to_pylist()]
+            split = list(map(text_units, batch.column("text").to_pylist()))
             sizes = np.fromiter(map(len, split), np.int64, len(split))
             keys, prefixes = [u for units in split for u in units], [None] * len(split)
             if not whole:
