@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import (
-    chat, exact_dedup, language_id, line_dedup, mixing, packing, quality_model, quality_rules, simhash, token_alignment, url_filter,
+    chat, exact_dedup, language_id, line_dedup, mixing, packing, personal_data, quality_model, quality_rules, simhash,
+    token_alignment, url_filter,
 )
 from storepulse.sources.tables import table_path
 
@@ -95,3 +96,8 @@ def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies correspond in every document."""
     return token_alignment.alignment_report(
         _table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.personal_data_report(_table(spark, tables_dir, "documents"))
