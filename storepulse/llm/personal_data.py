@@ -229,7 +229,8 @@ def marginals(words: Words, field: Field, rounds: int = 20, edges_at_once: int =
 def field_spans(data: bytes, words: Words, field: Field, least: float) -> list[tuple[int, int, int]]:
     """(start, end, kind) of the words that the field labels, neighbours of one kind together.
 
-    A span must be complete for its kind, or repeat digits of a pattern's find of that kind.
+    Together they must be complete for their kind; else each word must be, or repeat the digits
+    of a pattern's find of that kind.
     """
     if words.found.all():
         return []
@@ -251,14 +252,26 @@ def field_spans(data: bytes, words: Words, field: Field, least: float) -> list[t
             runs.append([i])
     found = []
     for run in runs:
-        start, end, kind = int(words.start[run[0]]), int(words.end[run[-1]]), int(label[run[0]])
-        text = data[start:end]
-        inner = re.search(rb"[A-Za-z0-9+(\x80-\xff].*[A-Za-z0-9)\x80-\xff]", text, re.DOTALL)
-        if inner and (is_complete(kind, inner.group()) or known[run].any()):
-            found.append((start + inner.start(), start + inner.end(), kind))
+        whole = _trimmed(data, words.start[run[0]], words.end[run[-1]])
+        kind = int(label[run[0]])
+        if is_complete(kind, data[slice(*whole)]):
+            found.append((*whole, kind))
+            continue
+        for i in run:
+            one = _trimmed(data, words.start[i], words.end[i])
+            if known[i] or is_complete(kind, data[slice(*one)]):
+                found.append((*one, kind))
     return found
 
 
+def _trimmed(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The stretch without signs at its ends, brackets and a plus sign aside."""
+    text = data[start:end]
+    inside = text.lstrip(b"!\"#$%&'*,-./:;<=>?@[\\]^_`{|}~")
+    first = int(start) + len(text) - len(inside)
+    return first, first + len(inside.rstrip(b"!\"#$%&'(*+,-./:;<=>?@[\\]^_`{|}~"))
+
+
 def _joined(batch: pa.RecordBatch) -> tuple[bytes, np.ndarray]:
     """The texts end to end with a line break behind each, which no pattern crosses, and their starts."""
     texts = [(t or "").encode() for t in batch.column("text").to_pylist()]

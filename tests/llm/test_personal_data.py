@@ -68,8 +68,8 @@ def _corpus():
     words = "river stone was over the hill with Überraschung and then".split()
     write = lambda n: " ".join(rng.choice(words, n))
     rows = []
-    for i in range(120):
-        middle = (number(), f"me{i}@mail.example.com", f"10.{i}.7.{i}", "4111 1111 1111 1111", "under version 4.0.", "on 2024-06-15 at 12:30", f"page {i}, line 7", "token = 0a9f7c31ffb2")[i % 8]
+    for i in range(400):
+        middle = (number(), f"me{i}@mail.example.com", f"10.{i % 256}.7.9", "4111 1111 1111 1111", "under version 4.0.", "on 2024-06-15 at 12:30", f"page {i}, line 7", "token = 0a9f7c31ffb2")[i % 8]
         rows.append(f"{write(9)} {middle} {write(8)}\n" + (f"{write(5)} {middle} {write(2)}" if i % 3 == 0 else ""))
     return rows
 
