@@ -42,9 +42,9 @@ from storepulse.sources.sinks import checkpointed
 RANGE_CHARS = 1 << 18
 FAN_IN = 32
 KNOWN_UNITS = 600_000
-BLOCK_UNITS = 20_000
+BLOCK_UNITS = 5_000
 UNIT_START = re.compile(r"(?<=[^\s\x85]) (?=[^\s\x85])")
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_units(text: str | None) -> list[str]:
@@ -171,7 +171,7 @@ class UnitAligner:
         self.learned = []
 
     def _one_by_one(self, keys: list) -> None:
-        """Units at the borders of a text, or with bytes that a tokenizer changes."""
+        """Units at the borders of a text, long ones, and those with bytes that a tokenizer changes."""
         found = []
         for key, got in zip(keys, self.fragments([k if isinstance(k, str) else k[0] for k in keys])):
             if got is None:
@@ -204,16 +204,13 @@ class UnitAligner:
         tokens = np.bincount(unit, a_size + b_size, len(units)).astype(np.int64)
         bounds = pa.array(np.concatenate([[0], np.cumsum(tokens)]).astype(np.int32))
         texts = pc.utf8_rtrim(pc.binary_join(pa.ListArray.from_arrays(bounds, signed), ""), ";").to_pylist()
-        # All pairs of each group, and repeats within a unit summed.
+        # All pairs of each group.
         each = b_size[a_group]
         left = np.repeat(np.arange(len(first)), each)
         right = np.arange(len(left)) + np.repeat((np.cumsum(b_size) - b_size)[a_group] - (np.cumsum(each) - each), each)
-        pair, of = first[left] * self.second_size + second[right], unit[a_group[left]]
-        order = np.lexsort((pair, of))
-        pair, of = pair[order], of[order]
-        new = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (of[1:] != of[:-1])]))
         counts = np.stack([np.bincount(unit, w, len(units)) for w in (a_size, b_size, np.ones(len(closed)), a_size * b_size)], 1)
-        self._add(texts, counts.astype(np.int64), np.bincount(of[new], minlength=len(units)), pair[new], np.diff(np.append(new, len(pair))))
+        counts = counts.astype(np.int64)
+        self._add(texts, counts, counts[:, 3], first[left] * self.second_size + second[right], np.ones(len(left), np.int64))
         return True
 
     def entries(self, keys: list) -> np.ndarray:
@@ -222,8 +219,9 @@ class UnitAligner:
         if len(self.known) + len(new) > KNOWN_UNITS and self.known:
             self._forget()
             new = list(dict.fromkeys(keys))
-        visible_ends = lambda k: isinstance(k, str) and k != "" and k == k.strip()
-        plain, others = list(filter(visible_ends, new)), [k for k in new if not visible_ends(k)]
+        # A long unit may have long groups, whose pairs are better counted than listed.
+        simple = lambda k: isinstance(k, str) and 0 < len(k) < 1000 and k == k.strip()
+        plain, others = list(filter(simple, new)), [k for k in new if not simple(k)]
         self.known.update(zip(plain + others, range(len(self.texts), len(self.texts) + len(new))))
         for i in range(0, len(plain), BLOCK_UNITS):
             block = plain[i:i + BLOCK_UNITS]
@@ -253,9 +251,11 @@ def _part_rows(ids: dict[str, pa.Array], slice_no: int, valid: np.ndarray, count
     The slice's distinct pairs, with the number of parts that hold them, stand in its first row.
     """
     distinct, pick = np.unique(pairs, return_inverse=True)
-    key, back = np.unique(part * (len(distinct) + 1) + pick, return_inverse=True)
-    times = np.bincount(back, times, len(key)).astype(np.int64)
-    part, pick = np.divmod(key, len(distinct) + 1)
+    key = part * (len(distinct) + 1) + pick
+    order = np.argsort(key)
+    first = np.flatnonzero(np.diff(key[order], prepend=-1))
+    times = np.add.reduceat(times[order], first) if len(first) else times
+    part, pick = np.divmod(key[order[first]], len(distinct) + 1)
     n = len(valid)
     once = np.zeros(n, np.int64)
     once[0] = len(distinct)
