@@ -41,10 +41,10 @@ from storepulse.sources.sinks import checkpointed
 
 RANGE_CHARS = 1 << 18
 FAN_IN = 32
-KNOWN_UNITS = 600_000
+KNOWN_UNITS = 250_000
 BLOCK_UNITS = 5_000
 UNIT_START = re.compile(r"(?<=[^\s\x85]) (?=[^\s\x85])")
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_units(text: str | None) -> list[str]:
