@@ -78,6 +78,25 @@ def lag_sums(df: DataFrame, keys: list[str], date: str, value: str,
         *one, "last", "mean", "days", "covariances", F.col("_recent._x").alias("recent"))
 
 
+def lag_sums_before(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
+    """For every row, the same sums as :func:`lag_sums`, over the rows before it.
+
+    The series is differenced once by day and once by week.  Lag products are summed as they
+    run along the series, so a fit for each of many dates costs one pass over the rows.
+    """
+    in_order = Window.partitionBy(key).orderBy(date)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    weights, lags = lag_weights(1, 1), range(REACH + LONG + 1)
+    differenced = sum((F.lag("_x", k).over(in_order) * float(c) for k, c in enumerate(weights) if k and c), F.col("_x"))
+    rows = df.select("*", F.col(value).cast("double").alias("_x")).withColumn("_w", differenced)
+    rows = rows.select("*", *[F.coalesce(F.col("_w") * F.lag("_w", k).over(in_order), F.lit(0.0)).alias(f"_p{k}") for k in lags])
+    recent = in_order.rowsBetween(-(REACH + LONG + len(weights)), -1)
+    return rows.select(
+        *df.columns, F.count("*").over(before).alias("days"), F.avg("_x").over(before).alias("mean"),
+        F.array(*[F.coalesce(F.try_divide(F.sum(f"_p{k}").over(before), F.count("_w").over(before)), F.lit(0.0)) for k in lags]).alias("covariances"),
+        F.collect_list("_x").over(recent).alias("recent"))
+
+
 class Fit(NamedTuple):
     """Weights by lag of past values (``ar``) and past innovations (``ma``), and the filter that gives innovations."""
 

@@ -71,6 +71,40 @@ def conversion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion_rates(*_inputs(spark, tables_dir))
 
 
+def with_estimated_visitors(transactions: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Every (shop, date) with transactions; where the counters show nobody, an estimate of its visitors.
+
+    The estimate is what the day's transactions mean at the shop's usual conversion, kept
+    between the least and the greatest visitors that the shop has had on that weekday, or on
+    any day if that weekday was never counted.  A shop that was never counted has none.
+    """
+    counted = visitors.filter("people_in > 0")
+    usual = (transactions.join(counted, ["shop_id", "date"]).groupBy("shop_id")
+             .agg((F.sum("people_in") / F.sum("transactions")).alias("per_sale")))
+    bounds = lambda name: (F.min("people_in").alias(f"least_{name}"), F.max("people_in").alias(f"most_{name}"),
+                           F.avg("people_in").alias(f"mean_{name}"))
+    by_weekday = counted.groupBy("shop_id", cal.weekday("date").alias("weekday")).agg(*bounds("weekday"))
+    by_shop = counted.groupBy("shop_id").agg(*bounds("shop"))
+    days = (transactions.join(visitors.withColumnRenamed("people_in", "measured"), ["shop_id", "date"], "left")
+            .withColumn("weekday", cal.weekday("date"))
+            .join(usual, "shop_id", "left").join(by_weekday, ["shop_id", "weekday"], "left").join(by_shop, "shop_id", "left"))
+    of_day = {n: F.coalesce(f"{n}_weekday", f"{n}_shop") for n in ("least", "most", "mean")}
+    expected = F.round(F.coalesce(F.col("transactions") * F.col("per_sale"), of_day["mean"])).cast("long")
+    # greatest and least skip nulls, so a shop without counted days is left out explicitly.
+    estimate = F.when(of_day["least"].isNotNull(), F.least(F.greatest(expected, of_day["least"]), of_day["most"]))
+    estimated = F.coalesce(F.col("measured") <= 0, F.lit(True))
+    return (days.withColumn("estimated", estimated)
+            .withColumn("visitors", F.when(F.col("estimated"), estimate).otherwise(F.col("measured")))
+            .select("shop_id", "date", "transactions", "measured", "estimated", "visitors",
+                    half_even(ratio("transactions", "visitors"), 4).alias("conversion_rate")))
+
+
+def visitor_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion of every trading day, with visitors estimated where a shop sold but its counters show nobody."""
+    transactions, visitors = _inputs(spark, tables_dir)
+    return with_estimated_visitors(sinks.checkpointed(transactions), sinks.checkpointed(visitors))
+
+
 def store_development_from(rates: DataFrame, year: int = 2024, week: int = 16,
                            month: int = 4) -> DataFrame:
     """Current week and month against the mean of earlier weeks and months."""

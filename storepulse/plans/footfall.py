@@ -142,7 +142,7 @@ def dashboard_from_sums(sums: DataFrame, as_of: dt.date, last_days: int = 14, la
     entrances = (in_period.groupBy("shop_code", "time_period", F.col("camera_name").alias("label"))
                  .agg(F.sum("people").alias("people_in"))
                  .withColumn("type_request", F.lit("entrances_distr")))
-    hourly = (in_period.groupBy("shop_code", "time_period", F.col("hour").cast("string").alias("label"))
+    hourly = (in_period.groupBy("shop_code", "time_period", F.lpad(F.col("hour").cast("string"), 2, "0").alias("label"))
               .agg((F.sum("people") / F.sum("n")).alias("people_in"))
               .withColumn("type_request", F.lit("hourly_data")))
 
@@ -393,7 +393,7 @@ a as (
 select shop_code, 'entrances_distr' as type_request, time_period, camera_name as label,
        trunc(sum(people))::bigint as people_in from p group by 1, 2, 3, 4
 union all
-select shop_code, 'hourly_data', time_period, cast(hour as varchar), trunc(sum(people) / sum(n))::bigint
+select shop_code, 'hourly_data', time_period, lpad(cast(hour as varchar), 2, '0'), trunc(sum(people) / sum(n))::bigint
 from p group by 1, 2, 3, 4
 union all
 select shop_code, 'traffic_mall', 'day', strftime(date, '%Y-%m-%d'), trunc(people_in)::bigint from (

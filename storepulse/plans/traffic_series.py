@@ -9,6 +9,7 @@ queries over all shops at once; Python only solves the small systems they give.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
@@ -302,6 +303,43 @@ def footfall_forecast(spark: SparkSession, tables_dir: str, run_date: dt.date =
             .filter(F.col("run_date") == F.lit(run_date)).select(*FORECAST_SCHEMA.fieldNames()))
 
 
+def weekly_backtest(series: DataFrame, order: tuple[int, int, int, int] = (2, 1, 1, 1)) -> DataFrame:
+    """Forecasts of every whole week of ``series`` (shop_code, date, traffic without gaps) from the days before it.
+
+    ``order`` is that of the seasonal model: AR, MA, seasonal AR, seasonal MA.  Where its
+    fit is not stationary, the week is forecast from the differences alone.  Fewer than 14
+    earlier days give no forecast.
+    """
+    ship_library()
+    in_order = Window.partitionBy(KEY).orderBy("date")
+    mondays = (A.lag_sums_before(series, KEY, "date", "traffic")
+               .withColumn("actual", F.collect_list("traffic").over(in_order.rowsBetween(0, 6)))
+               .filter((F.weekday("date") == 0) & (F.size("actual") == 7) & (F.col("days") > 0)))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ahead = []
+            for row in batch.to_dict("records"):
+                fit = A.fitter(np.asarray(row["covariances"], float), row["days"])
+                chosen = next(f for f in map(fit, (order, (0, 0, 0, 0))) if f.stationary)
+                recent = np.asarray(row["recent"], float) - row["mean"]
+                ahead.append([v + row["mean"] for v in A.forecast(chosen, recent, A.lag_weights(1, 1), 7)] if row["days"] >= 14 else None)
+            yield batch[[KEY, "date", "actual"]].assign(ahead=ahead)
+
+    rows = M.spread_groups(mondays.select(KEY, "date", "actual", "days", "mean", "covariances", "recent"), [KEY, "date"]).mapInPandas(
+        solve, f"{KEY} string, date date, actual array<bigint>, ahead array<double>")
+    days = rows.select(KEY, F.col("date").alias("origin"), F.posexplode("actual").alias("i", "actual"), "ahead").select(
+        KEY, "origin", F.date_add("origin", F.col("i")).alias("date"), "actual",
+        F.greatest(F.get("ahead", F.col("i")), F.when(F.col("ahead").isNotNull(), 0.0)).cast("long").alias("forecast"))
+    errors = days.withColumn("error", F.col("actual") - F.col("forecast"))
+    return errors.withColumn("rmse", F.sqrt(F.avg(F.col("error") * F.col("error")).over(Window.partitionBy(KEY, "origin"))))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop and Monday, the 7-day visitor forecast made from earlier days against the week that followed."""
+    return weekly_backtest(shop_series(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- oracles
 
 _SERIES_SQL = """

@@ -80,6 +80,8 @@ SCHEMAS: dict[str, StructType] = {
                          ("active_user_count", IntegerType()),
                          ("active_today_user_count", IntegerType()),
                          ("users", ArrayType(ACTIVITY_USER))),
+    "events": _s(("event_id", LongType()), ("ts", TimestampNTZType()), ("user_id", LongType()),
+                 ("event_type", StringType()), ("value", DoubleType()), ("props", StringType())),
 }
 
 
