@@ -54,13 +54,18 @@ def weekly_sheet_ingest(spark: SparkSession, tables_dir: str, out_path: str | No
     return spark.read.schema(facts.schema).parquet(out_path).select(*WEEKLY_COLUMNS)
 
 
+def delivered_rows(spark: SparkSession, folder: str, skip_rows: int) -> DataFrame:
+    """Typed weekly rows of the sheets in a folder."""
+    columns = StructType([f for f in SCHEMAS["weekly_product_sales"] if f.name not in ("source_file", "row_no")])
+    return weekly_rows(read_sheet_csv(spark, folder, columns, skip_rows=skip_rows))
+
+
 def load_sheet_exports(spark: SparkSession, folder: str, out_path: str | None = None, skip_rows: int = 1) -> DataFrame:
     """The weekly fact table from the sheets as shops deliver them: CSV exports named ``<shop_code>_<year>.csv``.
 
     ``skip_rows`` lines stand above each sheet's header.  The table is replaced.
     """
-    columns = StructType([f for f in SCHEMAS["weekly_product_sales"] if f.name not in ("source_file", "row_no")])
-    facts = weekly_rows(read_sheet_csv(spark, folder, columns, skip_rows=skip_rows))
+    facts = delivered_rows(spark, folder, skip_rows)
     out_path = out_path or output_path(spark, "weekly_facts_from_exports")
     sinks.replace_table(facts, out_path, partition_by=["shop_code"])
     return spark.read.schema(facts.schema).parquet(out_path).select(*WEEKLY_COLUMNS)
@@ -116,19 +121,27 @@ def promotion_share_subcategory(spark: SparkSession, tables_dir: str,
 
     Exported with one folder per (shop_code, under_category).
     """
-    rows = _flagged(spark, tables_dir).filter(F.col("in_promotion"))
-    per_product = (rows.groupBy("shop_code", "under_category", "year", "week", "product")
-                   .agg(F.sum("turnover").alias("turnover")))
-    grp = Window.partitionBy("shop_code", "under_category", "year", "week")
-    result = per_product.withColumn("share", ratio("turnover", F.sum("turnover").over(grp)))
+    result = subcategory_shares(_flagged(spark, tables_dir))
     out_path = out_path or output_path(spark, "promotion_share_subcategory")
     sinks.export_partitioned(result, out_path, ["shop_code", "under_category"])
     return result
 
 
+def subcategory_shares(flagged: DataFrame) -> DataFrame:
+    rows = flagged.filter(F.col("in_promotion"))
+    per_product = (rows.groupBy("shop_code", "under_category", "year", "week", "product")
+                   .agg(F.sum("turnover").alias("turnover")))
+    grp = Window.partitionBy("shop_code", "under_category", "year", "week")
+    return per_product.withColumn("share", ratio("turnover", F.sum("turnover").over(grp)))
+
+
 def top_products(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The n products with the highest turnover per shop and week (ties: product name)."""
-    per_product = (_sheets(spark, tables_dir).groupBy("shop_code", "year", "week", "product")
+    return best_sellers(_sheets(spark, tables_dir), n)
+
+
+def best_sellers(rows: DataFrame, n: int = 20) -> DataFrame:
+    per_product = (rows.groupBy("shop_code", "year", "week", "product")
                    .agg(F.sum("turnover").alias("turnover")))
     order = Window.partitionBy("shop_code", "year", "week").orderBy(F.col("turnover").desc(), "product")
     return (per_product.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
@@ -137,11 +150,40 @@ def top_products(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 
 def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products listed with zero turnover per shop and week."""
-    return (_sheets(spark, tables_dir).filter(F.col("turnover") == 0)
+    return never_sold(_sheets(spark, tables_dir))
+
+
+def never_sold(rows: DataFrame) -> DataFrame:
+    return (rows.filter(F.col("turnover") == 0)
             .groupBy("shop_code", "year", "week", "category", "product")
             .agg(F.count("*").alias("rows")))
 
 
+def campaign_report(spark: SparkSession, sheets_dir: str, calendar: DataFrame, out_dir: str | None = None,
+                    skip_rows: int = 0) -> DataFrame:
+    """Key figures per shop and week from delivered sheets, and three tables beside them.
+
+    ``sheets_dir`` holds one CSV export a shop, named like ``S0000001_2024.csv``.  The sheets
+    are read once; ``out_dir`` gets the folders campaign_report, promotion_share_subcategory,
+    top_products and unsold_products, each replaced as a whole.
+    """
+    out_dir = out_dir or output_path(spark, "campaign_report_tables")
+    with sinks.Scratch(spark, "campaign_report") as scratch:
+        rows = scratch.keep(with_promotion_flag(delivered_rows(spark, sheets_dir, skip_rows), calendar), "rows")
+        sinks.export_partitioned(subcategory_shares(rows), f"{out_dir}/promotion_share_subcategory", ["shop_code", "under_category"])
+        sinks.replace_table(best_sellers(rows), f"{out_dir}/top_products")
+        sinks.replace_table(never_sold(rows), f"{out_dir}/unsold_products")
+        turnover_if = lambda condition: F.sum(F.when(condition, F.col("turnover")))
+        in_promotion, others = turnover_if(F.col("in_promotion")), turnover_if(~F.col("in_promotion"))
+        report = rows.groupBy("shop_code", "year", "week").agg(
+            F.sum("turnover").alias("turnover"), F.sum("number_sold").alias("units"), F.sum("number_sold_campaign").alias("campaign_units"),
+            half_even(ratio(in_promotion, in_promotion + others), 4).alias("promotion_share"),
+            half_even(ratio(turnover_if(F.col("category") == "Bakery"), F.sum("turnover")), 4).alias("bakery_share"),
+            F.count_distinct("product").alias("products"), F.count_if(F.col("turnover") == 0).alias("unsold"))
+        sinks.replace_table(report, f"{out_dir}/campaign_report")
+        return spark.read.schema(report.schema).parquet(f"{out_dir}/campaign_report")
+
+
 def campaign_vs_total_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold in campaign against all units per week across shops."""
     agg = _sheets(spark, tables_dir).groupBy("year", "week").agg(
@@ -280,3 +322,14 @@ with n as (select distinct product_name as campaign_name from campaign_calendar
 p as (select distinct product from weekly_product_sales where product is not null)
 select campaign_name, product from n join p on contains(p.product, n.campaign_name)
 """
+
+CAMPAIGN_REPORT_SQL = _ROWS_SQL + """
+, s as (select shop_code, year, week, sum(turnover) as turnover, sum(number_sold) as units, sum(number_sold_campaign) as campaign_units,
+               sum(turnover) filter (where in_promotion) as promo, sum(turnover) filter (where not in_promotion) as other,
+               sum(turnover) filter (where category = 'Bakery') as bakery, count(distinct product) as products,
+               count(*) filter (where turnover = 0) as unsold
+        from p group by 1, 2, 3)
+select shop_code, year, week, turnover, units, campaign_units, round_even(promo / nullif(promo + other, 0), 4) as promotion_share,
+       round_even(bakery / nullif(turnover, 0), 4) as bakery_share, products, unsold
+from s
+"""
