@@ -22,8 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from storepulse.functions.clean import first_token, no_spaces
+from storepulse.operators.dedupe import drop_repeats
+from storepulse.plans.footfall import clean_readings, dashboard_from_sums, hourly_sums, opening_hours
+from storepulse.plans.incremental import SUMS_SCHEMA
+from storepulse.sources.sinks import checkpointed, replace_partitions, replace_table
 from storepulse.sources.tables import SCHEMAS
 
+BOARD_SCHEMA = "shop_code string, type_request string, time_period string, label string, people_in long"
 FEED_COLUMNS = ["camera_name", "store_name", "store_tags", "counter_type", "reading_ts", "people_in",
                 "received_ts"]
 
@@ -42,10 +47,17 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def _prepared(stream: DataFrame, watermark: str, size: str) -> DataFrame:
+    """Readings with their window, without those that arrived once the window was closed.
+
+    Spark moves the watermark between micro-batches only, so a batch may bring a reading
+    together with much later ones.  Its time of arrival tells whether it came too late.
+    """
     s = (stream.withColumn("camera_name", no_spaces("camera_name"))
          .withColumn("event_ts", F.col("reading_ts").cast("timestamp"))
          .withWatermark("event_ts", watermark)
          .select(*FEED_COLUMNS, F.window("event_ts", size).alias("w")))
+    late = F.col("received_ts").cast("timestamp") >= F.col("w.end") + F.expr(f"INTERVAL {watermark}")
+    s = s.observe("late", F.count_if(late).alias("rows")).filter(~F.coalesce(late, F.lit(False)))
     return (s.dropDuplicates([*FEED_COLUMNS, "w"])
             .withColumn("shop_code", first_token("camera_name")))
 
@@ -87,6 +99,8 @@ def drain(totals: DataFrame, sink_dir: str, checkpoint_dir: str, name: str | Non
     dropped = 0
     progress = query.recentProgress
     for p in progress:
+        late = p.observedMetrics.get("late")
+        dropped += late.rows if late else 0
         for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else \
                 op.numRowsDroppedByWatermark
@@ -94,5 +108,35 @@ def drain(totals: DataFrame, sink_dir: str, checkpoint_dir: str, name: str | Non
     return StreamRun(dropped_late=dropped, batches=len(progress))
 
 
+def refresh_dashboard(spark: SparkSession, landing_dir: str, counters: DataFrame, folder: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Bring the mall dashboard up to date with all readings that have landed, however late they are.
+
+    ``folder`` keeps the stream's checkpoint and its tables.  A micro-batch writes its clean
+    readings to a partition of its own, so running it again replaces what it wrote.  The
+    hourly sums of the days it touches are then built anew from all batches' distinct
+    readings, which makes copies harmless too, and the dashboard from the sums, as of the
+    latest day with readings.
+    """
+    readings, sums, board = (f"{folder}/{name}" for name in ("readings", "hourly_sums", "dashboard"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        clean = checkpointed(opening_hours(clean_readings(batch, counters)).filter("people_in is not null")
+                             .withColumns({"reading_date": F.to_date("reading_ts"), "batch": F.lit(batch_id).cast("long")}))
+        days = [r[0] for r in clean.select("reading_date").distinct().collect()]  # at most the calendar's days
+        if not days:
+            return
+        replace_partitions(clean, readings, ["reading_date", "batch"])
+        touched = session.read.schema(clean.schema).parquet(readings).filter(F.col("reading_date").isin(days))
+        replace_partitions(hourly_sums(drop_repeats(touched.drop("batch"))), sums, ["date"])
+        kept = session.read.schema(SUMS_SCHEMA).parquet(sums)
+        replace_table(dashboard_from_sums(kept, kept.agg(F.max("date")).first()[0]), board)
+
+    reader = read_feed_stream(spark, landing_dir, files_per_batch)
+    reader.writeStream.foreachBatch(merge).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(BOARD_SCHEMA).parquet(board)
+
+
 def read_sink(spark: SparkSession, sink_dir: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(sink_dir)

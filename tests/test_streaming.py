@@ -43,3 +43,31 @@ def test_daily_totals_drop_late_rows_and_count_repeats_once(spark):
     assert got == {("S1_in_1_ip", dt.date(2024, 1, 1)): 7, ("S1_in_1_ip", dt.date(2024, 1, 2)): 7,
                    ("S1_in_1_ip", dt.date(2024, 1, 4)): 3}
     assert dropped >= 1
+
+
+def test_lateness_is_judged_by_arrival_within_one_batch(spark):
+    """One file brings on-time and late readings together: of day 1, only what came by the end of day 2 counts."""
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, sink, ckpt = (os.path.join(root, p) for p in ("landing", "sink", "ckpt"))
+    _land(spark, landing, [
+        _r("S1_in_1_ip", "2024-01-01 09:00", 5), _r("S1_in_1_ip", "2024-01-01 10:00", 20, dt.datetime(2024, 1, 2, 23, 59)),
+        _r("S1_in_1_ip", "2024-01-01 11:00", 100, dt.datetime(2024, 1, 3)), _r("S1_in_1_ip", "2024-01-05 10:00", 1)])
+    run = fs.drain(fs.daily_counter_totals(fs.read_feed_stream(spark, landing)), sink, ckpt)
+    assert [(r.window_start.date(), r.people_in) for r in spark.read.parquet(sink).collect()] == [(dt.date(2024, 1, 1), 25)]
+    assert run.dropped_late == 1
+
+
+def test_dashboard_counts_every_reading_once_however_late(spark):
+    root = tempfile.mkdtemp(prefix="dashboard-test-")
+    landing, folder = os.path.join(root, "landing"), os.path.join(root, "tables")
+    counters = spark.createDataFrame([("S1_in_9_ip", "S1", "s", "e", "in", "9", "ip", "no", True)], SCHEMAS["shop_counters"])
+    first = [_r("S1_in_1_ip", "2024-01-02 09:00", 5), _r("S1_in_1_ip", "2024-01-03 09:00", 7), _r("S1_in_9_ip", "2024-01-09 09:00", 9)]
+    late = [_r("S1_in_1_ip", "2024-01-02 10:00", 2, dt.datetime(2024, 2, 9)), _r("S1_in _1_ip", "2024-01-03 09:00", 7)]
+    days = lambda board: {r.label: r.people_in for r in board.filter("type_request = 'traffic_mall' and time_period = 'day'").collect()}
+    _land(spark, landing, first)
+    assert days(fs.refresh_dashboard(spark, landing, counters, folder)) == {"2024-01-02": 5, "2024-01-03": 7}
+    for rows in (late, first, late):  # the second and third time, everything is a copy
+        _land(spark, landing, rows)
+        board = fs.refresh_dashboard(spark, landing, counters, folder)
+        assert days(board) == {"2024-01-02": 7, "2024-01-03": 7}
+    assert {r.label for r in board.filter("type_request = 'hourly_data' and time_period = 'day'").collect()} == {"09"}
