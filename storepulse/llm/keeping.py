@@ -12,6 +12,7 @@ def keep_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame
     The key must tell texts apart as well as doc_ids, and must not be null.  The
     window runs on the join's own partitions and order, so the texts move once.
     """
-    one = Window.partitionBy("_key").orderBy("_key")
-    return (docs.withColumn("_key", key).join(chosen.select(F.col("key").alias("_key")).distinct(), "_key", "left_semi")
-            .withColumn("_nr", F.row_number().over(one)).filter("_nr = 1").select(*[F.col(f"`{c}`") for c in docs.columns]))
+    one = Window.partitionBy("key").orderBy("key")
+    rows = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return (rows.join(chosen.select("key").distinct(), "key", "left_semi")
+            .withColumn("nr", F.row_number().over(one)).filter("nr = 1").select("row.*"))

@@ -26,6 +26,7 @@ from storepulse.llm.batches import slices
 from storepulse.session import ship_library
 
 SEGMENT = 1024
+ALPHABET = 62
 OTHER, RARE = 0, 1  # classes of characters: no letter, and letters outside the alphabet
 
 
@@ -60,16 +61,19 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 class LanguageModel:
     """Transition tables of all languages, and the classes of characters they are over."""
 
-    def __init__(self, passages: dict[str, list[str]], alphabet: int = 62):
+    def __init__(self, passages: dict[str, list[str]]):
         self.languages = sorted(passages)
         letters = Counter(c.lower() for texts in passages.values() for t in texts for c in t if c.isalpha())
         self.classes = np.zeros(0x110000, np.uint8)
-        self.classes[[i for i in range(0x110000) if chr(i).isalpha()]] = RARE
-        for k, (letter, _) in enumerate(sorted(letters.most_common(alphabet)), RARE + 1):
+        every = [i for i in range(0x110000) if chr(i).isalpha()]
+        self.classes[every] = RARE
+        self.lower = np.arange(0x110000, dtype=np.uint32)
+        self.lower[every] = [ord(chr(i).lower()[0]) for i in every]
+        for k, (letter, _) in enumerate(sorted(letters.most_common(ALPHABET)), RARE + 1):
             for form in {letter, letter.upper()}:
                 if len(form) == 1:
                     self.classes[ord(form)] = k
-        self.width = RARE + 1 + min(alphabet, len(letters))
+        self.width = RARE + 1 + ALPHABET
         tables, self.roots, base = [], [], 0
         self.bits = np.ones(len(self.languages))
         for k, language in enumerate(self.languages):
@@ -97,11 +101,22 @@ class LanguageModel:
         return model
 
     def symbols(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Character classes with runs of non-letters as one, and which characters were kept."""
-        found = self.classes[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
-        keep = np.ones(len(found), bool)
-        keep[1:] = (found[1:] != OTHER) | (found[:-1] != OTHER)
-        return found[keep], keep
+        """Classes of a text's characters, runs of non-letters as one, and how many symbols each character takes.
+
+        A letter outside the alphabet takes four: a mark and its number in three digits, for
+        which the alphabet's classes serve.  So no two letters look alike, however many there are.
+        """
+        points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        found = self.classes[points]
+        size = np.where(found == RARE, 4, 1)
+        size[1:][(found[1:] == OTHER) & (found[:-1] == OTHER)] = 0
+        out = np.repeat(found, size)
+        rare = np.flatnonzero(found == RARE)
+        at, number = (np.cumsum(size) - size)[rare], self.lower[points[rare]]
+        for digit in range(1, 4):
+            out[at + digit] = RARE + 1 + number % ALPHABET
+            number = number // ALPHABET
+        return out, size
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases each language needs for each text (texts x languages), and whether a text has a letter.
@@ -109,8 +124,8 @@ class LanguageModel:
         Long texts are parsed in segments, which adds at most one phrase for each
         1,024 characters in every language alike.
         """
-        symbols, keep = self.symbols("".join(texts))
-        ends = np.concatenate([[0], np.cumsum(keep)])[np.cumsum([0, *map(len, texts)])]
+        symbols, taken = self.symbols("".join(texts))
+        ends = np.concatenate([[0], np.cumsum(taken)])[np.cumsum([0, *map(len, texts)])]
         sizes = np.diff(ends)
         letters = np.diff(np.concatenate([[0], np.cumsum(symbols != OTHER)])[ends]) > 0
         pieces = -(-sizes // SEGMENT)
@@ -149,11 +164,10 @@ class LanguageModel:
 def sample_passages(labelled: DataFrame, passages: int = 64, passage_chars: int = 500) -> dict[str, list[str]]:
     """At most ``passages`` passages of ``passage_chars`` characters for each language.
 
-    Passages come from anywhere in the texts, chosen by a hash of doc_id and
-    text.  This is the model's whole training data, and bounds its size.
+    Passages come from anywhere in the texts, chosen by a hash of the text alone.  This is the model's whole training data, and bounds its size.
     """
     usable = labelled.filter("lang is not null and text is not null")
-    pick = F.xxhash64("doc_id", F.length("text"), F.substring("text", 1, 200))
+    pick = F.xxhash64("text")
     at = F.pmod(pick, F.greatest(F.lit(1), F.length("text") - passage_chars)) + 1
     ranked = usable.select("lang", pick.alias("pick"), F.substring(F.col("text"), at.cast("int"), F.lit(passage_chars)).alias("passage"))
     best = Window.partitionBy("lang").orderBy("pick", "passage")
@@ -174,7 +188,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, passages: int = 64,
     ship_library()
     learned = LanguageModel(sample_passages(labelled, passages, passage_chars))
     shared = docs.sparkSession.sparkContext.broadcast(vars(learned))
-    rest = [c for c in docs.columns if c not in ("text", "lang_pred", "score")]
+    rest = [c for c in docs.columns if c.lower() not in ("text", "lang_pred", "score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel.from_arrays(shared.value)

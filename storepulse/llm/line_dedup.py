@@ -94,4 +94,4 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, shortest: int = 20) ->
     schema = ", ".join([*(f"_{i} {kinds[c]}" for i, c in enumerate(rest)), "text string, n_lines bigint, n_dropped bigint"])
     cleaned = joined.select(*[f"_{i}" for i in range(len(rest))], "text", "_lines").mapInArrow(clean, schema)
     renamed = cleaned.toDF(*rest, "text", "n_lines", "n_dropped")
-    return renamed.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
+    return renamed.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")

@@ -156,18 +156,20 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
     source's target is reached, so each source ends within one document of it.
 
     Texts find their places by a hash of their content.  Rows with the same hash
-    take the places of that hash in turn, one row each.
+    take the places of that hash in turn, one row each.  A null or empty text has
+    no words: it stands where the next document begins.  Repeated rows are
+    documents of their own, and an empty table gives an empty one.
     """
     content = F.xxhash64("doc_id", "source", "text")
     _, passes, plan = _planned(ordered_sizes(docs, seed, content.alias("content")), weights, share, most, block_words)
     begins = passes.filter(F.col("from") < F.round("target")).withColumn("rank", F.floor(F.col("from") / F.col("block")))
     places = (begins.join(plan, ["source_no", "rank"])
               .groupBy("content", "row").agg(F.collect_list(F.struct("slot", "from")).alias("places"))
-              .groupBy("content").agg(F.sort_array(F.collect_list(F.struct("row", "places")))["places"].alias("_places")))
+              .groupBy("content").agg(F.sort_array(F.collect_list(F.struct("row", "places")))["places"].alias("places")))
     # The window runs on the join's own partitions and order.
-    same = Window.partitionBy("_content").orderBy("_content")
-    placed = (docs.withColumn("_content", content).join(checkpointed(places), F.col("_content") == F.col("content"))
-              .withColumn("_nr", F.row_number().over(same))
-              .withColumn("_at", F.explode(F.get("_places", F.col("_nr") - 1))))
-    order = ["_at.slot", "_at.from"]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*[F.col(f"`{c}`") for c in docs.columns])
+    same = Window.partitionBy("content").orderBy("content")
+    placed = (docs.select(content.alias("content"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+              .join(checkpointed(places), "content").withColumn("nr", F.row_number().over(same))
+              .withColumn("at", F.explode(F.get("places", F.col("nr") - 1))))
+    order = ["at.slot", "at.from"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("document.*")

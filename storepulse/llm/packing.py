@@ -57,6 +57,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -102,7 +103,26 @@ class WordEncoder:
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, and the number of ids of each."""
+        """Ids of all texts end to end, and the number of ids of each.
+
+        Texts that hold a special token, which is found before letters are lower-cased and
+        may stand inside a word, are encoded as a whole.
+        """
+        texts = pc.fill_null(texts, "")
+        whole = np.zeros(len(texts), bool)
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        ids, lengths = self._encode_words(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts)
+        if not whole.any():
+            return ids, lengths
+        parts = np.split(ids, np.cumsum(lengths)[:-1])
+        self.tokenizer.encode_special_tokens = False
+        for i in np.flatnonzero(whole):
+            parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.int64)
+        self.tokenizer.encode_special_tokens = True
+        return np.concatenate(parts), np.array(list(map(len, parts)), np.int64)
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()

@@ -136,7 +136,7 @@ def classify(docs: DataFrame, trusted: DataFrame, order: int = 4, quantile: floa
     """
     good = broadcast_if_small(checkpointed(trusted.select(F.col("doc_id").alias("good_id")).dropna().distinct()), 2_000_000)
     half = F.pmod(F.xxhash64("good_id"), F.lit(2)) + 1
-    texts = docs.join(good, F.col("doc_id") == F.col("good_id")).select("text", half.alias("half"))
+    texts = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("good_id")).select("text", half.alias("half"))
     spelling = speller(docs, log_probabilities(texts, order), order)
     key = F.xxhash64("text").alias("key")
     with Scratch(docs.sparkSession, "word-model") as scratch:
