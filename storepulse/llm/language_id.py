@@ -27,7 +27,8 @@ from storepulse.session import ship_library
 
 SEGMENT = 1024
 ALPHABET = 62
-OTHER, RARE = 0, 1  # classes of characters: no letter, and letters outside the alphabet
+# Classes of characters: no letter, letters that no language was learned with, and learned ones outside the alphabet.
+OTHER, UNKNOWN, RARE = range(3)
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -66,13 +67,14 @@ class LanguageModel:
         letters = Counter(c.lower() for texts in passages.values() for t in texts for c in t if c.isalpha())
         self.classes = np.zeros(0x110000, np.uint8)
         every = [i for i in range(0x110000) if chr(i).isalpha()]
-        self.classes[every] = RARE
+        self.classes[every] = UNKNOWN
         self.lower = np.arange(0x110000, dtype=np.uint32)
         self.lower[every] = [ord(chr(i).lower()[0]) for i in every]
-        for k, (letter, _) in enumerate(sorted(letters.most_common(ALPHABET)), RARE + 1):
+        alphabet = {letter: k for k, (letter, _) in enumerate(sorted(letters.most_common(ALPHABET)), RARE + 1)}
+        for letter in letters:
             for form in {letter, letter.upper()}:
                 if len(form) == 1:
-                    self.classes[ord(form)] = k
+                    self.classes[ord(form)] = alphabet.get(letter, RARE)
         self.width = RARE + 1 + ALPHABET
         tables, self.roots, base = [], [], 0
         self.bits = np.ones(len(self.languages))
@@ -103,7 +105,7 @@ class LanguageModel:
     def symbols(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Classes of a text's characters, runs of non-letters as one, and how many symbols each character takes.
 
-        A letter outside the alphabet takes four: a mark and its number in three digits, for
+        A learned letter outside the alphabet takes four: a mark and its number in three digits, for
         which the alphabet's classes serve.  So no two letters look alike, however many there are.
         """
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
