@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from storepulse.functions import calendar as cal
 from storepulse.functions.clean import (
@@ -24,6 +25,7 @@ from storepulse.functions.clean import (
 from storepulse.operators.dedupe import drop_repeats
 from storepulse.session import output_path
 from storepulse.sources import sinks
+from storepulse.sources.landed import read_json_feed
 from storepulse.sources.tables import read_table
 
 OPEN_FROM, OPEN_TO = 7, 23  # counted opening hours, inclusive
@@ -102,6 +104,30 @@ def footfall_ingest(spark: SparkSession, tables_dir: str, out_path: str | None =
     return spark.read.schema(table.schema).parquet(out_path).select(*READING_COLUMNS)
 
 
+# Documents of the counter vendor: one shop with its counters, each with its readings.  Times
+# are text, as JSON has none; they keep their fractions of a second.
+COUNTER_FEED = """shop struct<name: string, tags: string>,
+    counters array<struct<camera: string, type: string, readings: array<struct<time: string, people_in: int, received: string>>>>"""
+
+
+def load_counter_feed(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Flat reading table from the vendor's nested JSON documents, one a line; the table is replaced.
+
+    Every reading gets the fields of its shop and counter.  A null in place of a counter that
+    failed, and empty lists, give no rows.  Documents delivered twice change nothing.
+    """
+    feed = read_json_feed(spark, folder, _parse_datatype_string(COUNTER_FEED))
+    counters = feed.select("shop", F.explode("counters").alias("c")).filter("c is not null")
+    readings = counters.select("shop", "c.camera", "c.type", F.explode("c.readings").alias("r")).filter("r is not null")
+    rows = drop_repeats(readings.select(
+        F.col("shop.name").alias("store_name"), F.col("shop.tags").alias("store_tags"), F.col("camera").alias("camera_name"),
+        F.col("type").alias("counter_type"), F.col("r.time").cast("timestamp_ntz").alias("reading_ts"), "r.people_in",
+        F.col("r.received").cast("timestamp_ntz").alias("received_ts")))
+    out_path = out_path or output_path(spark, "counter_feed_readings")
+    sinks.replace_table(rows, out_path)
+    return spark.read.schema(rows.schema).parquet(out_path)
+
+
 # ---------------------------------------------------------------- dashboard
 
 def hourly_sums(readings: DataFrame) -> DataFrame:
@@ -405,3 +431,7 @@ union all
 select shop_code, 'traffic_mall', 'month', strftime(date, '%B'), trunc(sum(people_in))::bigint
 from d group by 1, 2, 3, 4
 """
+
+COUNTER_FEED_SQL = """
+select distinct store_name, store_tags, camera_name, counter_type, reading_ts, people_in, received_ts from footfall
+"""

@@ -28,6 +28,14 @@ def flatten_holidays(feed: DataFrame) -> DataFrame:
         F.when(F.col("h").isNull(), F.lit(NO_HOLIDAY)).otherwise(F.col("h.description")).alias("description"))
 
 
+def public_holidays(feed: DataFrame) -> DataFrame:
+    """(holiday, descriptions): one row for each date with at least one holiday, its distinct names in order."""
+    days = feed.select("year", F.explode("months").alias("m")).select("year", "m.month", F.explode("m.days").alias("d"))
+    names = F.filter(F.transform("d.holidays", lambda h: h["description"]), lambda name: name.isNotNull())
+    return days.filter(F.size("d.holidays") > 0).select(
+        F.make_date("year", "month", "d.day").alias("holiday"), F.sort_array(F.array_distinct(names)).alias("descriptions"))
+
+
 def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The holiday feed as one row per day and holiday; days without one say 'no holiday'."""
     return flatten_holidays(read_table(spark, tables_dir, "holiday_feed"))

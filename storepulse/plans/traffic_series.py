@@ -20,10 +20,12 @@ from pyspark.sql.types import (
     DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
+from storepulse.functions.clean import ratio
 from storepulse.operators import arima as A
 from storepulse.operators import models as M
 from storepulse.operators import series as S
 from storepulse.plans.footfall import daily_traffic
+from storepulse.plans.holidays import public_holidays
 from storepulse.session import ship_library, output_path
 from storepulse.sources import sinks
 from storepulse.sources.tables import read_table
@@ -340,6 +342,29 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_backtest(shop_series(spark, tables_dir))
 
 
+# ----------------------------------------------------------------- holidays
+
+def around_holidays(series: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Traffic on each holiday, the day before and the day after, against usual days of the same weekday.
+
+    ``series`` has every date of each shop once; ``holidays`` holds holiday and descriptions,
+    one row a date.  Usual days are neither a holiday nor next to one.  Neighbouring holidays
+    each keep their own rows, so a date may stand in several.
+    """
+    days = holidays.select("holiday", "descriptions", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("day_offset")).withColumn(
+        "date", F.date_add("holiday", F.col("day_offset")))
+    usual = (series.join(days.select("date").distinct(), "date", "left_anti").groupBy(KEY, F.weekday("date").alias("weekday"))
+             .agg(F.avg("traffic").alias("usual")))
+    found = series.join(days, "date").withColumn("weekday", F.weekday("date")).join(usual, [KEY, "weekday"], "left")
+    return found.select(KEY, "holiday", "day_offset", "date", "descriptions", "traffic", "usual",
+                        ratio(F.col("traffic") - F.col("usual"), "usual").alias("change"))
+
+
+def holiday_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop and public holiday, visitors on the day and around it against usual days."""
+    return around_holidays(shop_series(spark, tables_dir), public_holidays(read_table(spark, tables_dir, "holiday_feed")))
+
+
 # ---------------------------------------------------------------- oracles
 
 _SERIES_SQL = """
@@ -463,3 +488,13 @@ select shop_code, statistic,
        lags
 from st
 """
+
+HOLIDAY_EFFECT_SQL = _SERIES_SQL + """
+, d1 as (select year, unnest(months) as m from holiday_feed), d2 as (select year, m.month as month, unnest(m.days) as d from d1),
+h as (select make_date(year, month, d.day) as holiday, list_sort(list_distinct(list_filter(list_transform(d.holidays, lambda x: x.description), lambda x: x is not null))) as descriptions
+      from d2 where len(d.holidays) > 0),
+o as (select holiday, descriptions, k::int as day_offset, (holiday + k * interval 1 day)::date as date from h, (values (-1), (0), (1)) t(k)),
+u as (select shop_code, isodow(date) as wd, avg(traffic) as usual from s where date not in (select date from o) group by 1, 2)
+select s.shop_code, holiday, day_offset, s.date, descriptions, traffic, usual, (traffic - usual) / nullif(usual, 0) as change
+from s join o on o.date = s.date left join u on u.shop_code = s.shop_code and u.wd = isodow(s.date)
+"""
