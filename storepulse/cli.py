@@ -18,10 +18,11 @@ import sys
 from collections.abc import Callable
 
 from storepulse.plans import (
-    activity, baskets, conversion, footfall, holidays, sectors, traffic_series, wastage, weekly_sheets,
+    activity, baskets, conversion, events, footfall, holidays, sectors, traffic_series, wastage, weekly_sheets,
 )
 
-MODULES = (footfall, conversion, activity, baskets, weekly_sheets, wastage, sectors, holidays, traffic_series)
+MODULES = (footfall, conversion, activity, baskets, weekly_sheets, wastage, sectors, holidays, traffic_series,
+           events)
 
 
 def jobs() -> dict[str, Callable]:
