@@ -57,6 +57,21 @@ def test_lateness_is_judged_by_arrival_within_one_batch(spark):
     assert run.dropped_late == 1
 
 
+def test_state_has_no_more_partitions_than_the_cluster_has_cores(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, sink, ckpt = (os.path.join(root, p) for p in ("landing", "sink", "ckpt"))
+    _land(spark, landing, [_r("S1_in_1_ip", "2024-01-01 09:00", 5), _r("S1_in_1_ip", "2024-01-05 10:00", 1)])
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        fs.drain(fs.hourly_shop_totals(fs.read_feed_stream(spark, landing)), sink, ckpt)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in os.listdir(os.path.join(ckpt, "state", "0")) if p.isdigit()]) == cores
+    assert [r.people_in for r in spark.read.parquet(sink).collect()] == [5]
+
+
 def test_dashboard_counts_every_reading_once_however_late(spark):
     root = tempfile.mkdtemp(prefix="dashboard-test-")
     landing, folder = os.path.join(root, "landing"), os.path.join(root, "tables")
