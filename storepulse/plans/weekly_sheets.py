@@ -121,7 +121,7 @@ def promotion_share_subcategory(spark: SparkSession, tables_dir: str,
 
     Exported with one folder per (shop_code, under_category).
     """
-    result = subcategory_shares(_flagged(spark, tables_dir))
+    result = sinks.checkpointed(subcategory_shares(_flagged(spark, tables_dir)))
     out_path = out_path or output_path(spark, "promotion_share_subcategory")
     sinks.export_partitioned(result, out_path, ["shop_code", "under_category"])
     return result

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql.types import _parse_datatype_string
 
 from storepulse.plans.weekly_sheets import load_sheet_exports
+from storepulse.sources import sinks
 from storepulse.sources.landed import (
     read_csv, read_dated_csv, read_json_feed, read_sheet_csv, snake_case, snake_case_columns, with_source_file,
 )
@@ -93,3 +94,12 @@ def test_weekly_facts_from_sheet_exports(spark):
     assert [tuple(r) for r in found] == [
         ("S1", 2024, 3, 0, "Bread, dark", 12.5, 0.0, 0.0), ("S1", 2024, 3, 1, "Milk", 2.0, 1.0, 0.5),
         ("S2", 2024, 4, 0, "Rolls", 1.0, 0.0, 0.0)]
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLDERS_PER_TASK", 4)
+    out = os.path.join(tempfile.mkdtemp(prefix="export-test-"), "out")
+    sinks.export_partitioned(spark.range(12).selectExpr("concat('S/', id) as shop", "id"), out, ["shop"])
+    files = [name for folder, _, names in os.walk(out) for name in names if name.startswith("part-")]
+    assert len(files) == 12 and len({name.split("-")[1] for name in files}) > 1
+    assert os.path.isdir(os.path.join(out, "shop_part=S_0"))
