@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+from storepulse.session import checkpoint_root
 from storepulse.sources.tables import SCHEMAS
 from storepulse.streaming import footfall_stream as fs
 
@@ -86,3 +87,14 @@ def test_dashboard_counts_every_reading_once_however_late(spark):
         board = fs.refresh_dashboard(spark, landing, counters, folder)
         assert days(board) == {"2024-01-02": 7, "2024-01-03": 7}
     assert {r.label for r in board.filter("type_request = 'hourly_data' and time_period = 'day'").collect()} == {"09"}
+
+
+def test_dashboard_stores_readings_once(spark):
+    """The reading table itself serves the later steps; no second copy of a batch goes to the checkpoint folder."""
+    root = tempfile.mkdtemp(prefix="dashboard-test-")
+    counters = spark.createDataFrame([], SCHEMAS["shop_counters"])
+    _land(spark, f"{root}/landing", [_r("S1_in_1_ip", "2024-01-02 09:00", 5)])
+    store = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(store))
+    assert fs.refresh_dashboard(spark, f"{root}/landing", counters, f"{root}/tables").count() > 0
+    assert not [d for d in set(os.listdir(store)) - before if d.startswith("rdd-")]
