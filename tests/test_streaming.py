@@ -73,6 +73,29 @@ def test_state_has_no_more_partitions_than_the_cluster_has_cores(spark):
     assert [r.people_in for r in spark.read.parquet(sink).collect()] == [5]
 
 
+def test_a_backlog_takes_one_batch_for_each_arrival(spark):
+    """Windows closed by one arrival come with the next one; restarts, repeats and late readings change nothing."""
+    arrivals = [
+        [_r("S1_in_1_ip", "2024-01-01 09:00", 5), _r("S1_in_1_ip", "2024-01-01 09:00", 5), _r("S1_in_1_ip", "2024-01-01 13:00", 7)],
+        [_r("S1_in_1_ip", "2024-01-01 09:30", 100, dt.datetime(2024, 1, 1, 14)), _r("S1_in_1_ip", "2024-01-01 13:30", 2),
+         _r("S1_in_1_ip", "2024-01-02 09:00", 1)],
+        [_r("S1_in_1_ip", "2024-01-03 09:00", 3)]]
+    totals, batches = [], []
+    for backlog in (True, False):
+        root = tempfile.mkdtemp(prefix="stream-test-")
+        landing, sink, ckpt = (os.path.join(root, p) for p in ("landing", "sink", "ckpt"))
+        runs = []
+        for i, rows in enumerate(arrivals, 1):
+            _land(spark, landing, rows)
+            runs.append(fs.drain(fs.hourly_shop_totals(fs.read_feed_stream(spark, landing)), sink, ckpt,
+                                 more_to_come=backlog and i < len(arrivals)))
+        assert sum(r.dropped_late for r in runs) == 1
+        batches.append(len([c for c in os.listdir(os.path.join(ckpt, "commits")) if c.isdigit()]))
+        totals.append({r.window_start: r.people_in for r in spark.read.parquet(sink).collect()})
+    assert totals[0] == totals[1] == {dt.datetime(2024, 1, 1, 9): 5, dt.datetime(2024, 1, 1, 13): 9, dt.datetime(2024, 1, 2, 9): 1}
+    assert batches == [4, 6]
+
+
 def test_dashboard_counts_every_reading_once_however_late(spark):
     root = tempfile.mkdtemp(prefix="dashboard-test-")
     landing, folder = os.path.join(root, "landing"), os.path.join(root, "tables")
