@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.llm import (
-    chat, exact_dedup, language_id, line_dedup, mixing, packing, quality_model, quality_rules, simhash, url_filter,
+    chat, exact_dedup, language_id, line_dedup, mixing, packing, quality_model, quality_rules, simhash, url_filter, word_model,
 )
 from storepulse.llm.queries import tokenizer_file
+from storepulse.sources.sinks import Scratch
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, target string, kept string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -199,6 +200,18 @@ def test_quality_model_reads_word_order(spark):
     assert {r.doc_id for r in found.filter("kept").collect()} == set(range(80))
 
 
+def test_word_scores_are_the_same_in_any_number_of_parts(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, " ".join(rng.choice("ra to mi len sor ka du ve".split(), 30)), i % 2 + 1) for i in range(12)] + [(20, None, 1), (21, "new words", 2)]
+    texts = spark.createDataFrame([*rows, rows[3]], "key bigint, text string, half bigint")
+    spelling = lambda words: np.array([-2.0 * len(w) for w in words])
+    with Scratch(spark, "parts") as scratch:
+        values = word_model.word_values(texts.filter("key < 9"), quality_model.discounts, scratch)
+        whole, dealt = ({r.key: (r.l0, r.l1, r.l2) for r in word_model.log_likelihoods(texts, spelling, values, parts).collect()} for parts in (1, 4))
+    assert whole.keys() == dealt.keys() == {r[0] for r in rows}
+    assert np.allclose([whole[k] for k in sorted(whole)], [dealt[k] for k in sorted(whole)], rtol=1e-9)
+
+
 def test_model_probabilities_sum_to_one(spark):
     texts = spark.createDataFrame([("abcabcabd xyz",), ("hello there",), (None,)], "text string")
     table = np.exp(quality_model.log_probabilities(texts, 3)).reshape(-1, 64)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
+import time
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
 from storepulse.plans.weekly_sheets import load_sheet_exports
@@ -103,3 +106,19 @@ def test_many_small_folders_are_written_by_several_tasks(spark, monkeypatch):
     files = [name for folder, _, names in os.walk(out) for name in names if name.startswith("part-")]
     assert len(files) == 12 and len({name.split("-")[1] for name in files}) > 1
     assert os.path.isdir(os.path.join(out, "shop_part=S_0"))
+
+
+def test_shuffle_files_go_with_the_step_that_needed_them(spark):
+    def on_disk() -> set[str]:
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return set(re.findall(r"shuffle_\d+_", blocks.mkString(" ")))
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    usual, before = spark.conf.get(setting), on_disk()
+    with sinks.shuffles_removed_early(spark):
+        stored = sinks.checkpointed(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+        until = time.monotonic() + 20
+        while on_disk() - before and time.monotonic() < until:
+            time.sleep(0.2)
+        assert not on_disk() - before
+    assert stored.count() == 7 and spark.conf.get(setting) == usual
